@@ -245,8 +245,8 @@ def club_membership_counts(
         "club",
         "_created",
         "_deleted",
-        F.last_day(F.explode(F.sequence("_from", "_to", F.expr("interval 1 month")))).alias("month_end"),
-    )
+        F.explode(F.sequence("_from", "_to", F.expr("interval 1 month"))).alias("_month"),
+    ).withColumn("month_end", F.last_day("_month"))
     live = expanded.where(
         (F.col("_created") <= F.col("month_end"))
         & (F.col("_deleted").isNull() | (F.col("_deleted") > F.col("month_end")))
