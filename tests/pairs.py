@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from panier.plans import analytics as ana
 from panier.plans import dimensions as dims
 from panier.plans import report as rep
 from panier.plans import tickets as tix
@@ -39,4 +40,21 @@ PAIRS = {
     "monthly_cells": (rep.monthly_cells, rep.MONTHLY_CELLS_SQL),
     "customer_label": (rep.customer_label, rep.CUSTOMER_LABEL_SQL),
     "sales_cube": (rep.sales_cube, rep.SALES_CUBE_SQL),
+    "monthly_region_kpis": (ana.monthly_region_kpis, ana.MONTHLY_REGION_KPIS_SQL),
+    "store_revenue_rollup": (ana.store_revenue_rollup, ana.STORE_REVENUE_ROLLUP_SQL),
+    "household_monthly_spend": (ana.household_monthly_spend, ana.HOUSEHOLD_MONTHLY_SPEND_SQL),
+    "visit_frequency_distribution": (ana.visit_frequency_distribution, ana.VISIT_FREQUENCY_DISTRIBUTION_SQL),
+    "top_growth_stores": (ana.top_growth_stores, ana.TOP_GROWTH_STORES_SQL),
+    "own_brand_share_by_department": (ana.own_brand_share_by_department, ana.OWN_BRAND_SHARE_BY_DEPARTMENT_SQL),
+    "returns_by_store_month": (ana.returns_by_store_month, ana.RETURNS_BY_STORE_MONTH_SQL),
+    "reward_rate_by_channel": (ana.reward_rate_by_channel, ana.REWARD_RATE_BY_CHANNEL_SQL),
+    "multi_store_households": (ana.multi_store_households, ana.MULTI_STORE_HOUSEHOLDS_SQL),
+    "club_cohort_revenue": (ana.club_cohort_revenue, ana.CLUB_COHORT_REVENUE_SQL),
+    "subscriber_spend_comparison": (ana.subscriber_spend_comparison, ana.SUBSCRIBER_SPEND_COMPARISON_SQL),
+    "household_churn": (ana.household_churn, ana.HOUSEHOLD_CHURN_SQL),
+    "household_first_visit": (ana.household_first_visit, ana.HOUSEHOLD_FIRST_VISIT_SQL),
+    "rfm_scores": (ana.rfm_scores, ana.RFM_SCORES_SQL),
+    "app_user_revenue_share": (ana.app_user_revenue_share, ana.APP_USER_REVENUE_SHARE_SQL),
+    "program_overlap_monthly": (ana.program_overlap_monthly, ana.PROGRAM_OVERLAP_MONTHLY_SQL),
+    "approx_top_barcodes": (ana.approx_top_barcodes, ana.APPROX_TOP_BARCODES_SQL),
 }
