@@ -21,6 +21,7 @@ from ..operators import segments as seg_ops
 from ..operators import stores as store_ops
 from .context import DEFAULT_AS_OF, LoyaltyRun
 from .sqltext import d
+from .warehouse import publish
 
 AS_OF = DEFAULT_AS_OF
 LAST_MONTH_END = previous_month_end(AS_OF)
@@ -28,17 +29,17 @@ LAST_MONTH_END = previous_month_end(AS_OF)
 
 def store_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store dimension: format class, name, area, region and identifiers."""
-    return LoyaltyRun(spark, tables_dir).stores
+    return publish(LoyaltyRun(spark, tables_dir).stores, "stores")
 
 
 def card_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid card → account → household links."""
-    return LoyaltyRun(spark, tables_dir).card_households
+    return publish(LoyaltyRun(spark, tables_dir).card_households, "card_households")
 
 
 def subscription_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active paid-membership periods per household."""
-    return LoyaltyRun(spark, tables_dir).subscription_periods
+    return publish(LoyaltyRun(spark, tables_dir).subscription_periods, "subscription_periods")
 
 
 def app_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def app_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_active_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household-months of app use over the two years ending last month."""
-    return LoyaltyRun(spark, tables_dir).app_active_months
+    return publish(LoyaltyRun(spark, tables_dir).app_active_months, "app_active_months")
 
 
 def app_usage_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def segment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def household_segment_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five forward-filled segment labels per household and month."""
-    return LoyaltyRun(spark, tables_dir).segment_months
+    return publish(LoyaltyRun(spark, tables_dir).segment_months, "household_segment_months", ["month"])
 
 
 def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def active_households(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def club_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First enrolment month of active households with a live club membership."""
-    return LoyaltyRun(spark, tables_dir).club_members
+    return publish(LoyaltyRun(spark, tables_dir).club_members, "club_members")
 
 
 def club_membership_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,17 +21,22 @@ from .dimensions import (
     SUBSCRIPTION_PERIODS_SQL,
 )
 from .sqltext import d
+from .warehouse import publish
 from .tickets import TICKET_FACTS_SQL
 
 
+CLUSTER = ["channel", "region", "store"]
+
+
 def enrich_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket facts over all days with membership flags and segments."""
     return LoyaltyRun(spark, tables_dir).enriched()
 
 
 def monthly_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly cells over the default two-year range."""
-    return LoyaltyRun(spark, tables_dir).monthly_cells()
+    """Monthly cells over the default two-year range, written as the cells
+    table partitioned by month and clustered by channel, region and store."""
+    return publish(LoyaltyRun(spark, tables_dir).monthly_cells(), "monthly_cells", ["month"], CLUSTER)
 
 
 def customer_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +47,15 @@ def customer_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact cube over periods, geographic levels and customer groups."""
     run = LoyaltyRun(spark, tables_dir)
-    return cube_ops.sales_cube(run.monthly_cells(), run.as_of)
+    cube = cube_ops.sales_cube(run.monthly_cells(), run.as_of)
+    return publish(cube, "sales_cube", ["ref_date"], CLUSTER)
 
 
 def household_sketch_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cube whose household counts merge one HLL sketch per cell."""
     run = LoyaltyRun(spark, tables_dir)
-    return cube_ops.household_sketch_cube(run.monthly_cells(households="sketch"), run.as_of)
+    cells = publish(run.monthly_cells(households="sketch"), "monthly_cell_sketches", ["month"], CLUSTER)
+    return cube_ops.household_sketch_cube(cells, run.as_of)
 
 
 def commercial_equation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +114,10 @@ _card_sums = ",\n  ".join(
     for m in cells_ops.CARD_MEASURES
 )
 
-MONTHLY_CELLS_SQL = f"""
+def monthly_cells_sql(ranges) -> str:
+    """Reference SQL of the monthly cells over inclusive day ranges."""
+    in_range = " OR ".join(f"day BETWEEN {d(lo)} AND {d(hi)}" for lo, hi in ranges)
+    return f"""
 WITH en AS ({ENRICH_TICKETS_SQL})
 SELECT month, channel, store, region, {', '.join(ATTRIBUTE_COLUMNS)},
   count(DISTINCT ticket_id) AS tickets_all,
@@ -117,10 +127,13 @@ SELECT month, channel, store, region, {', '.join(ATTRIBUTE_COLUMNS)},
   count(DISTINCT ticket_id) FILTER (WHERE household_id IS NOT NULL) AS tickets,
   {_card_sums}
 FROM en
-WHERE day BETWEEN {d(CELL_RANGE[0])} AND {d(CELL_RANGE[1])} AND channel <> '6- AUTRES'
+WHERE ({in_range}) AND channel <> '6- AUTRES'
 GROUP BY ALL
 """
 
+
+MONTHLY_CELLS_SQL = monthly_cells_sql([CELL_RANGE])
+
 _label_cases = {
     "is_club": "CASE WHEN is_club = 1 THEN 'Prime' END",
     "is_app": "CASE WHEN is_app = 1 THEN 'AppUser' END",

@@ -12,6 +12,7 @@ from ..operators import receipts as receipt_ops
 from ..operators import tickets as ticket_ops
 from .context import LoyaltyRun
 from .dimensions import CARD_HOUSEHOLDS_SQL, STORE_DIMENSION_SQL
+from .warehouse import publish
 
 # Default load time for the stale-day check: the end of the sales period.
 DEFAULT_LOADED_AT = datetime(2025, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
@@ -40,8 +41,10 @@ def peripheral_excluded_revenue(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def receipt_lines_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest receipts flattened to one row per sale line."""
-    return receipt_ops.receipt_lines_flat(LoyaltyRun(spark, tables_dir).table("sale_receipts"))
+    """Latest receipts flattened to one row per sale line, written as the
+    line table partitioned by sale day."""
+    lines = receipt_ops.receipt_lines_flat(LoyaltyRun(spark, tables_dir).table("sale_receipts"))
+    return publish(lines, "receipt_lines", ["day"], ttl_days=None)
 
 
 def receipt_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

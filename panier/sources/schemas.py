@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -144,3 +145,80 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "account_clubs": ACCOUNT_CLUBS,
     "pass_cards": PASS_CARDS,
 }
+
+
+def _fields(spec: list[tuple[str, object]]) -> StructType:
+    return StructType([StructField(n, t) for n, t in spec])
+
+
+MEASURE = DecimalType(18, 4)
+TOTAL = DecimalType(28, 4)
+
+# The ticket fact table, partitioned by sale day.
+TICKET_FACTS = _fields(
+    [
+        ("ticket_id", StringType()),
+        ("household_id", StringType()),
+        ("card_key", StringType()),
+        ("channel", StringType()),
+        ("store", StringType()),
+        ("region", StringType()),
+        ("store_gln", StringType()),
+        ("till", StringType()),
+        ("till_trx_id", StringType()),
+    ]
+    + [
+        (m, MEASURE)
+        for m in (
+            "revenue",
+            "units",
+            "revenue_own",
+            "units_own",
+            "revenue_food",
+            "units_food",
+            "revenue_food_own",
+            "units_food_own",
+            "reward_now",
+            "reward_deferred",
+        )
+    ]
+    + [("day", DateType())]
+)
+
+# The monthly cells table, partitioned by month.
+MONTHLY_CELLS = _fields(
+    [
+        ("channel", StringType()),
+        ("store", StringType()),
+        ("region", StringType()),
+        ("is_club", IntegerType()),
+        ("is_app", IntegerType()),
+        ("is_subscriber", IntegerType()),
+        ("is_pass", IntegerType()),
+        ("seg_style", StringType()),
+        ("seg_lifestage", StringType()),
+        ("seg_rhythm", StringType()),
+        ("seg_mix", IntegerType()),
+        ("seg_mix_online", IntegerType()),
+        ("tickets_all", LongType()),
+        ("revenue_all", TOTAL),
+        ("household_ids", ArrayType(LongType())),
+        ("tickets", LongType()),
+    ]
+    + [
+        (m, TOTAL)
+        for m in (
+            "revenue",
+            "revenue_own",
+            "revenue_food",
+            "revenue_food_own",
+            "units",
+            "units_own",
+            "units_food",
+            "units_food_own",
+            "reward_now",
+            "reward_deferred",
+        )
+    ]
+    + [("month", DateType())]
+)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,7 +120,7 @@ def replace_table(
     writer.parquet(target)
     if ttl_days is not None:
         write_properties(spark, target, expiry_properties(ttl_days, now))
-    return spark.read.schema(df.schema).parquet(target) if not partition_by else read_table(spark, target, df.schema)
+    return read_table(spark, target, df.schema).select(df.columns)
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
@@ -163,19 +163,26 @@ def replace_partitions(
     target: str,
     schema: StructType,
     partition_col: str,
-    scope: list,
+    scope: Column,
     cluster_by: list[str] | None = None,
-) -> None:
-    """Replaces the partitions of `target` whose values are in `scope` with
-    the rows of `df`, leaving every other partition as it was.
-
-    Partitions that receive rows are replaced by dynamic overwrite; partitions
-    in scope that receive none are overwritten with an empty file. `df` must
-    hold only rows whose partition value is in `scope`.
+) -> DataFrame:
+    """Replaces the partitions of `target` whose value satisfies `scope`
+    with the rows of `df`, leaving every other partition as it was, and
+    returns the table's rows in scope.
+
+    `df` is first staged in the workspace, so it may read `target` itself.
+    Partitions that receive rows are replaced by dynamic overwrite; existing
+    partitions in scope that receive none are overwritten with an empty file.
+    Rerunning with the same rows leaves the same table.
     """
     spark = df.sparkSession
     ensure_table(spark, target, schema, [partition_col])
-    staged = stage(df.select([f.name for f in schema.fields]), "replace")
+    staged = stage(df.select([f.name for f in schema.fields]).where(scope), "replace")
+    existing = {
+        r[0]
+        for r in read_table(spark, target, schema).where(scope).select(partition_col).distinct().collect()
+    }
+    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
     out = write_clustered(staged, [partition_col], cluster_by or [])
     (
         out.write.mode("overwrite")
@@ -183,16 +190,8 @@ def replace_partitions(
         .partitionBy(partition_col)
         .parquet(target)
     )
-    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
     empty_schema = StructType([f for f in schema.fields if f.name != partition_col])
     empty = spark.createDataFrame([], empty_schema)
-    existing = {
-        r[0]
-        for r in read_table(spark, target, schema)
-        .where(F.col(partition_col).isin(list(scope)))
-        .select(partition_col)
-        .distinct()
-        .collect()
-    }
     for value in sorted(existing - written):
         empty.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={_partition_literal(value)}")
+    return read_table(spark, target, schema).where(scope)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from panier.plans import analytics as ana
 from panier.plans import dimensions as dims
+from panier.plans import loads
 from panier.plans import report as rep
 from panier.plans import tickets as tix
 
@@ -57,4 +58,8 @@ PAIRS = {
     "app_user_revenue_share": (ana.app_user_revenue_share, ana.APP_USER_REVENUE_SHARE_SQL),
     "program_overlap_monthly": (ana.program_overlap_monthly, ana.PROGRAM_OVERLAP_MONTHLY_SQL),
     "approx_top_barcodes": (ana.approx_top_barcodes, ana.APPROX_TOP_BARCODES_SQL),
+    "receipt_validation": (loads.receipt_validation, loads.RECEIPT_VALIDATION_SQL),
+    "load_ticket_facts": (loads.load_ticket_facts, loads.LOAD_TICKET_FACTS_SQL),
+    "ticket_facts_upsert": (loads.ticket_facts_upsert, loads.TICKET_FACTS_UPSERT_SQL),
+    "incremental_cells_refresh": (loads.incremental_cells_refresh, loads.INCREMENTAL_CELLS_REFRESH_SQL),
 }
