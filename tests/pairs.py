@@ -5,6 +5,7 @@ from __future__ import annotations
 from panier.plans import analytics as ana
 from panier.plans import dimensions as dims
 from panier.plans import loads
+from panier.plans import streams
 from panier.plans import report as rep
 from panier.plans import tickets as tix
 
@@ -62,4 +63,7 @@ PAIRS = {
     "load_ticket_facts": (loads.load_ticket_facts, loads.LOAD_TICKET_FACTS_SQL),
     "ticket_facts_upsert": (loads.ticket_facts_upsert, loads.TICKET_FACTS_UPSERT_SQL),
     "incremental_cells_refresh": (loads.incremental_cells_refresh, loads.INCREMENTAL_CELLS_REFRESH_SQL),
+    "stream_ticket_facts": (streams.stream_ticket_facts, streams.STREAM_TICKET_FACTS_SQL),
+    "stream_store_day_revenue": (streams.stream_store_day_revenue, streams.STREAM_STORE_DAY_REVENUE_SQL),
+    "stream_app_active_months": (streams.stream_app_active_months, streams.STREAM_APP_ACTIVE_MONTHS_SQL),
 }
