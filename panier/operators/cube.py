@@ -82,25 +82,30 @@ def geography_levels(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Colu
 
 
 def customer_groups(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Column:
-    """Array of the customer labels of a cell: everyone, then one per
+    """Array of (axis, customer label) of a cell: everyone, then one per
     attribute (flags at 0 give no group)."""
-    labels = [F.lit(rules.all_customers)] + [customer_label_of(a, F.col(a), rules, compat) for a in ATTRIBUTE_COLUMNS]
-    return F.array_compact(F.array(*labels))
+    groups = [F.struct(F.lit("none").alias("axis"), F.lit(rules.all_customers).alias("label"))] + [
+        F.struct(F.lit(a).alias("axis"), customer_label_of(a, F.col(a), rules, compat).alias("label"))
+        for a in ATTRIBUTE_COLUMNS
+    ]
+    return F.filter(F.array(*groups), lambda g: g["label"].isNotNull())
 
 
 def expand_groups(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, compat: bool = False) -> DataFrame:
     """One row per cell and labelled group it belongs to; cells outside every
-    period have only their month group."""
+    period have only their month group. `_axis` names the customer axis, so
+    groups of different axes never merge even when their labels agree."""
     with_period = cells.withColumn("_p", F.explode(period_buckets(as_of, rules)))
     with_geo = with_period.withColumn("_g", F.explode(geography_levels(rules, compat)))
-    with_cust = with_geo.withColumn("customer", F.explode(customer_groups(rules, compat)))
+    with_cust = with_geo.withColumn("_c", F.explode(customer_groups(rules, compat)))
     return with_cust.select(
         F.col("_p.period").alias("period"),
         F.col("_p.ref_date").alias("ref_date"),
         F.col("_g.channel").alias("channel"),
         F.col("_g.region").alias("region"),
         F.col("_g.store").alias("store"),
-        "customer",
+        F.col("_c.label").alias("customer"),
+        F.col("_c.axis").alias("_axis"),
         *[c for c in cells.columns if c not in ("month", "channel", "region", "store", *ATTRIBUTE_COLUMNS)],
     )
 
@@ -118,10 +123,11 @@ def _sums(measures) -> list[Column]:
 def sales_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact cube: sums of the 13 measures and distinct households per group."""
     expanded = expand_groups(cells, as_of, rules)
-    sums = expanded.groupBy(*CUBE_KEYS).agg(*_sums(CELL_MEASURES))
-    ids = expanded.select(*CUBE_KEYS, F.explode("household_ids").alias("_hh"))
-    households = ids.groupBy(*CUBE_KEYS).agg(F.count_distinct("_hh").alias("households"))
-    out = sums.join(households, CUBE_KEYS, "left").withColumn(
+    keys = CUBE_KEYS + ["_axis"]
+    sums = expanded.groupBy(*keys).agg(*_sums(CELL_MEASURES))
+    ids = expanded.select(*keys, F.explode("household_ids").alias("_hh"))
+    households = ids.groupBy(*keys).agg(F.count_distinct("_hh").alias("households"))
+    out = sums.join(households, keys, "left").withColumn(
         "households", F.coalesce(F.col("households"), F.lit(0)).cast("bigint")
     )
     return out.select(CUBE_COLUMNS)
@@ -131,7 +137,7 @@ def household_sketch_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_
     """Cube whose household counts are estimated by merging the cells' HLL
     sketches; every other column equals the exact cube."""
     expanded = expand_groups(cells, as_of, rules)
-    out = expanded.groupBy(*CUBE_KEYS).agg(
+    out = expanded.groupBy(*CUBE_KEYS, "_axis").agg(
         *_sums(CELL_MEASURES),
         F.hll_sketch_estimate(F.hll_union_agg("household_sketch")).cast("double").alias("households_estimate"),
     )
@@ -152,7 +158,7 @@ def compat_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) ->
         {m: (F.col(m).cast("decimal(28,4)") / F.col("_n")) for m in CELL_MEASURES}
     )
     expanded = expand_groups(shares.drop("household_ids"), as_of, rules, compat=True)
-    out = expanded.groupBy(*CUBE_KEYS).agg(
+    out = expanded.groupBy(*CUBE_KEYS, "_axis").agg(
         *[F.sum(m).alias(m) for m in CELL_MEASURES],
         F.count_distinct("_hh").alias("households"),
     )
