@@ -16,24 +16,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_split_nulls(
-    left: DataFrame,
-    key: str,
-    right: DataFrame,
-    on: Column | list[str] | str,
-    how: str = "left",
-    null_fill: DataFrame | None = None,
-) -> DataFrame:
-    """Joins only the rows of `left` whose `key` is not NULL.
-
-    Rows with a NULL key can never match an equi-join, yet a hash shuffle on
-    the key would send all of them to one task. They bypass the join and are
-    added back unchanged (with the right side's columns NULL for a left
-    join, or dropped for an inner join).
+def spread_null_key(key: Column | str, spread: Column | str) -> Column:
+    """A join key in which a NULL is replaced by a per-row value that no real
+    key can equal (a NUL character before the row's `spread` value).
+
+    Rows with a NULL key never match an equi-join, yet a hash shuffle on the
+    raw key would send all of them to one task. With this key they spread
+    over all tasks and still find no match, in the same pass as the others.
     """
-    keyed = left.where(F.col(key).isNotNull())
-    joined = keyed.join(right, on, how)
-    if how in ("inner", "left_semi"):
-        return joined
-    unkeyed = left.where(F.col(key).isNull())
-    return joined.unionByName(unkeyed, allowMissingColumns=True)
+    k = F.col(key) if isinstance(key, str) else key
+    sp = F.col(spread) if isinstance(spread, str) else spread
+    return F.coalesce(k, F.concat(F.lit("\u0000"), sp.cast("string")))

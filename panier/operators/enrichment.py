@@ -1,9 +1,11 @@
 """Customer attributes of each ticket as they stood at the sale.
 
 Every attribute is an existence test or a unique-key lookup, so no ticket is
-ever repeated. Tickets without a household (or card) skip the joins keyed on
-it: the anonymous share of sales is large and would otherwise pile into the
-single task that receives the NULL key.
+ever repeated. Household attributes are computed once per distinct
+(household, month) and joined back, so tickets go through two joins only.
+Tickets without a household (or card) join on a spread key that matches
+nothing: the anonymous share of sales is large and would otherwise pile into
+the single task that receives the NULL key.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import spread_null_key
 from ..functions.rules import DEFAULT_RULES, Rules
 from .tickets import TICKET_COLUMNS
 
@@ -31,65 +34,61 @@ ENRICHED_COLUMNS = (
     ]
 )
 
+ATTRIBUTE_OUTPUTS = [
+    "is_club",
+    "is_app",
+    "is_subscriber",
+    "seg_style",
+    "seg_lifestage",
+    "seg_rhythm",
+    "seg_mix",
+    "seg_mix_online",
+]
 
-def _flag_by_semi(df: DataFrame, right: DataFrame, cond, name: str) -> DataFrame:
-    """1 when some right row satisfies `cond`, else 0, by a semi and an anti
-    join over the same left input (Spark reuses its shuffle)."""
-    hit = df.join(right, cond, "left_semi").withColumn(name, F.lit(1))
-    miss = df.join(right, cond, "left_anti").withColumn(name, F.lit(0))
-    return hit.unionByName(miss)
 
-
-def enrich_tickets(
-    tickets: DataFrame,
+def household_month_attributes(
+    household_months: DataFrame,
     clubs: DataFrame,
-    passes: DataFrame,
     app_months: DataFrame,
     subscriptions: DataFrame,
     segments: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Adds the month, four membership flags and five segments to tickets.
+    """Club, app and subscriber flags and five segments for each distinct
+    (household, month) of the tickets.
 
-    `clubs` is club_members (household, enrol_month); `passes` is
-    pass_holders (card, latest_date); `app_months` is app_active_months;
-    `subscriptions` is subscription_periods; `segments` is
-    household_segment_months.
+    Every attribute depends on the household and the month only, so it is
+    computed once per pair rather than once per ticket; all right sides are
+    unique per key or reduced to an existence flag, so no pair repeats.
     """
-    df = tickets.withColumn("month", F.trunc("day", "month"))
-
-    # Pass: keyed on the card, unique per card.
-    pass_side = passes.select(F.col("card_key").alias("_pcard"), F.col("latest_date").alias("_pdate"))
-    carded = df.where(F.col("card_key").isNotNull())
-    carded = carded.join(
-        pass_side, (F.col("card_key") == F.col("_pcard")) & (F.col("_pdate") <= F.col("day")), "left"
-    ).withColumn("is_pass", F.col("_pcard").isNotNull().cast("int")).drop("_pcard", "_pdate")
-    df = carded.unionByName(df.where(F.col("card_key").isNull()).withColumn("is_pass", F.lit(0)))
-
-    known = df.where(F.col("household_id").isNotNull())
-    anonymous = df.where(F.col("household_id").isNull())
-
+    hm = household_months
     club_side = clubs.select(F.col("household_id").alias("_chh"), F.col("enrol_month").alias("_enrol"))
-    known = known.join(
+    hm = hm.join(
         club_side, (F.col("household_id") == F.col("_chh")) & (F.col("_enrol") <= F.col("month")), "left"
     ).withColumn("is_club", F.col("_chh").isNotNull().cast("int")).drop("_chh", "_enrol")
 
     app_side = app_months.select(F.col("household_id").alias("_ahh"), F.col("month").alias("_amonth")).distinct()
-    known = known.join(
+    hm = hm.join(
         app_side, (F.col("household_id") == F.col("_ahh")) & (F.col("month") == F.col("_amonth")), "left"
     ).withColumn("is_app", F.col("_ahh").isNotNull().cast("int")).drop("_ahh", "_amonth")
 
     sub_side = subscriptions.where(F.col("household_id").isNotNull()).select(
         F.col("household_id").alias("_shh"), F.col("start_date").alias("_sstart"), F.col("end_date").alias("_send")
     )
-    known = _flag_by_semi(
-        known,
-        sub_side,
-        (F.col("household_id") == F.col("_shh"))
-        & (F.col("_sstart") <= F.col("month"))
-        & (F.col("month") <= F.col("_send")),
-        "is_subscriber",
+    subscribed = (
+        hm.select("household_id", "month")
+        .join(
+            sub_side,
+            (F.col("household_id") == F.col("_shh"))
+            & (F.col("_sstart") <= F.col("month"))
+            & (F.col("month") <= F.col("_send")),
+        )
+        .select(F.col("household_id").alias("_subhh"), F.col("month").alias("_submonth"))
+        .distinct()
     )
+    hm = hm.join(
+        subscribed, (F.col("household_id") == F.col("_subhh")) & (F.col("month") == F.col("_submonth")), "left"
+    ).withColumn("is_subscriber", F.col("_subhh").isNotNull().cast("int")).drop("_subhh", "_submonth")
 
     seg_side = segments.select(
         F.col("household_id").alias("_ghh"),
@@ -100,30 +99,70 @@ def enrich_tickets(
         F.col("seg_mix").alias("_mix"),
         F.col("seg_mix_online").alias("_mixo"),
     )
-    known = known.withColumn("_hh_num", F.col("household_id").cast("bigint"))
-    known = known.join(
-        seg_side, (F.col("_hh_num") == F.col("_ghh")) & (F.col("month") == F.col("_gmonth")), "left"
+    hm = hm.join(
+        seg_side,
+        (F.col("household_id").cast("bigint") == F.col("_ghh")) & (F.col("month") == F.col("_gmonth")),
+        "left",
     )
     none = F.lit(rules.no_segment)
-    known = known.withColumns(
-        {
-            "seg_style": F.coalesce("_style", none),
-            "seg_lifestage": F.coalesce("_life", none),
-            "seg_rhythm": F.coalesce("_rhythm", none),
-            "seg_mix": F.coalesce((F.col("_mix") == rules.mixer_label).cast("int"), F.lit(0)),
-            "seg_mix_online": F.coalesce((F.col("_mixo") == rules.mixer_label).cast("int"), F.lit(0)),
-        }
+    return hm.select(
+        "household_id",
+        "month",
+        "is_club",
+        "is_app",
+        "is_subscriber",
+        F.coalesce("_style", none).alias("seg_style"),
+        F.coalesce("_life", none).alias("seg_lifestage"),
+        F.coalesce("_rhythm", none).alias("seg_rhythm"),
+        F.coalesce((F.col("_mix") == rules.mixer_label).cast("int"), F.lit(0)).alias("seg_mix"),
+        F.coalesce((F.col("_mixo") == rules.mixer_label).cast("int"), F.lit(0)).alias("seg_mix_online"),
+    )
+
+
+def enrich_tickets(
+    tickets: DataFrame,
+    clubs: DataFrame,
+    passes: DataFrame,
+    app_months: DataFrame,
+    subscriptions: DataFrame,
+    segments: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Adds the month, four membership flags and five segments to tickets.
+
+    `clubs` is club_members (household, enrol_month); `passes` is
+    pass_holders (card, latest_date); `app_months` is app_active_months;
+    `subscriptions` is subscription_periods; `segments` is
+    household_segment_months. Tickets take two joins: the pass flag by card,
+    and the household attributes by (household, month).
+    """
+    df = tickets.withColumn("month", F.trunc("day", "month"))
+
+    pass_side = passes.select(F.col("card_key").alias("_pcard"), F.col("latest_date").alias("_pdate"))
+    df = df.join(
+        pass_side,
+        (spread_null_key("card_key", "ticket_id") == F.col("_pcard")) & (F.col("_pdate") <= F.col("day")),
+        "left",
+    ).withColumn("is_pass", F.col("_pcard").isNotNull().cast("int")).drop("_pcard", "_pdate")
+
+    pairs = df.where(F.col("household_id").isNotNull()).select("household_id", "month").distinct()
+    attrs = household_month_attributes(pairs, clubs, app_months, subscriptions, segments, rules).select(
+        F.col("household_id").alias("_hh"), F.col("month").alias("_hm"), *ATTRIBUTE_OUTPUTS
     )
-    anonymous = anonymous.withColumns(
-        {
-            "is_club": F.lit(0),
-            "is_app": F.lit(0),
-            "is_subscriber": F.lit(0),
-            "seg_style": none,
-            "seg_lifestage": none,
-            "seg_rhythm": none,
-            "seg_mix": F.lit(0),
-            "seg_mix_online": F.lit(0),
-        }
+    joined = df.join(
+        attrs,
+        (spread_null_key("household_id", "ticket_id") == F.col("_hh")) & (F.col("month") == F.col("_hm")),
+        "left",
     )
-    return known.select(ENRICHED_COLUMNS).unionByName(anonymous.select(ENRICHED_COLUMNS))
+    none = F.lit(rules.no_segment)
+    defaults = {
+        "is_club": F.lit(0),
+        "is_app": F.lit(0),
+        "is_subscriber": F.lit(0),
+        "seg_style": none,
+        "seg_lifestage": none,
+        "seg_rhythm": none,
+        "seg_mix": F.lit(0),
+        "seg_mix_online": F.lit(0),
+    }
+    return joined.withColumns({c: F.coalesce(F.col(c), d) for c, d in defaults.items()}).select(ENRICHED_COLUMNS)

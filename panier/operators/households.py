@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, add_years, month_first, month_starts, previous_month_end
-from ..functions.joins import lookup_split_nulls
+from ..functions.joins import spread_null_key
 from ..functions.rules import DEFAULT_RULES, Rules
 
 
@@ -92,7 +92,7 @@ def app_identity(card_links: DataFrame, card_holders: DataFrame, rules: Rules =
         F.col("householdKey").alias("household_id"),
         F.col("loyaltyAccountTestFlag").alias("test_flag"),
     )
-    resolved = lookup_split_nulls(with_card, "card_key", holders, F.col("card_key") == F.col("_card"), "left")
+    resolved = with_card.join(holders, spread_null_key("card_key", "individual_key") == F.col("_card"), "left")
     return resolved.select("individual_key", "card_key", "household_id", "test_flag").distinct()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_range_filter
-from ..functions.joins import broadcast_if_small, lookup_split_nulls
+from ..functions.joins import broadcast_if_small, spread_null_key
 
 KEY = "saleTransactionKey"
 ARRIVAL = "ingestedAt"
@@ -132,11 +132,13 @@ def with_reference_checks(
 ) -> DataFrame:
     """Adds `store_known` and `card_known` flags by left joins to the distinct
     store GLNs (broadcast when small) and card keys. Anonymous receipts
-    bypass the card join, so their shared NULL key never lands in one task."""
+    join on a spread key, so their shared NULL key never lands in one task."""
     glns = broadcast_if_small(_known_glns(stores).withColumn("_gln_ok", F.lit(True)), max_broadcast_rows)
     cards = _known_cards(card_holders).withColumn("_card_ok", F.lit(True))
     with_store = receipts.join(glns, F.col("deliveryPlaceFunctionGlnKey") == F.col("_gln"), "left")
-    with_card = lookup_split_nulls(with_store, "loyaltyCardKey", cards, F.col("loyaltyCardKey") == F.col("_card"))
+    with_card = with_store.join(
+        cards, spread_null_key("loyaltyCardKey", F.concat_ws("|", KEY, ARRIVAL)) == F.col("_card"), "left"
+    )
     return (
         with_card.withColumn("store_known", F.coalesce(F.col("_gln_ok"), F.lit(False)))
         .withColumn("card_known", F.col("loyaltyCardKey").isNull() | F.coalesce(F.col("_card_ok"), F.lit(False)))

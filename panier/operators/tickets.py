@@ -4,7 +4,8 @@ The plan shuffles the heavy receipt rows once, by receipt key, to pick the
 latest version. Store, product and activity dimensions join by broadcast when
 their size is checked to be small, so the line rows keep that partitioning and
 the per-ticket aggregation needs no second shuffle. Households are attached
-after lines have become tickets, and anonymous tickets bypass that join.
+after lines have become tickets; anonymous tickets join on a spread key
+that matches nothing, so the NULL card key never gathers in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small, lookup_split_nulls
+from ..functions.joins import broadcast_if_small, spread_null_key
 from ..functions.rules import DEFAULT_RULES, TICKET_MEASURES, Rules
 from .receipts import KEY, LINES, latest_receipts, receipt_lines
 
@@ -243,9 +244,12 @@ def ticket_measures(core: DataFrame) -> DataFrame:
 
 def attach_households(tickets: DataFrame, card_households: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adds `household_id` from the card register; a card in two households
-    gives two rows, an unknown or absent card gives NULL."""
+    gives two rows, an unknown or absent card gives NULL. Anonymous tickets
+    join on a spread key that matches nothing, so they do not pile into the
+    task of the NULL key."""
     lookup = household_lookup(card_households)
-    joined = lookup_split_nulls(tickets, "card_key", lookup, F.col("card_key") == F.col("_card"), "left")
+    keyed = tickets.withColumn("_card_key", spread_null_key("card_key", "ticket_id"))
+    joined = keyed.join(lookup, F.col("_card_key") == F.col("_card"), "left")
     links = F.coalesce(F.col("_links"), F.lit(1))
     return joined.withColumns(
         {m: (F.col(m) * links).cast("decimal(18,4)") for m in TICKET_MEASURES}

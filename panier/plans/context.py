@@ -15,6 +15,7 @@ from ..operators import segments as seg_ops
 from ..operators import stores as store_ops
 from ..operators import tickets as ticket_ops
 from ..operators.enrichment import enrich_tickets
+from ..sources.sinks import stage
 from ..sources.tables import Sources
 
 # Default reporting date of the jobs when none is given.
@@ -101,8 +102,13 @@ class LoyaltyRun:
             self.rules,
         )
 
+    def staged_facts(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """Ticket facts written once to the shared checkpoint folder and read
+        back, for jobs that read them more than once."""
+        return stage(self.ticket_facts(start, end), "ticket-facts")
+
     def enriched(self, tickets: DataFrame | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
-        tickets = tickets if tickets is not None else self.ticket_facts(start, end)
+        tickets = tickets if tickets is not None else self.staged_facts(start, end)
         return enrich_tickets(
             tickets,
             self.club_members,

@@ -21,6 +21,7 @@ from .dimensions import (
     SUBSCRIPTION_PERIODS_SQL,
 )
 from .sqltext import d
+from ..sources.sinks import stage
 from .warehouse import publish
 from .tickets import TICKET_FACTS_SQL
 
@@ -47,7 +48,7 @@ def customer_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact cube over periods, geographic levels and customer groups."""
     run = LoyaltyRun(spark, tables_dir)
-    cube = cube_ops.sales_cube(run.monthly_cells(), run.as_of)
+    cube = cube_ops.sales_cube(stage(run.monthly_cells(), "cells"), run.as_of)
     return publish(cube, "sales_cube", ["ref_date"], CLUSTER)
 
 
@@ -61,7 +62,8 @@ def household_sketch_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commercial_equation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 87-column year-over-year report, computed without writing tables."""
     run = LoyaltyRun(spark, tables_dir)
-    return report_ops.report(cube_ops.sales_cube(run.monthly_cells(), run.as_of), run.as_of)
+    cells = stage(run.monthly_cells(), "cells")
+    return report_ops.report(cube_ops.sales_cube(cells, run.as_of), run.as_of)
 
 
 def reference_compat_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,25 +27,22 @@ def workspace_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     In local mode with no setting, a fresh folder under the system temporary
-    directory is used and registered; on a cluster the setting is required.
+    directory is registered as the checkpoint folder; on a cluster the
+    setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="panier-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="panier-")
+    sc.setCheckpointDir(configured)
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -14,11 +14,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 def spark():
     from panier.session import build_session
 
-    spark = build_session("local[4]", 8, "panier-tests", **{"spark.driver.memory": "6g"})
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="panier-tests-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+    conf = {"spark.driver.memory": "6g", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="panier-tests-")}
+    spark = build_session("local[4]", 8, "panier-tests", **conf)
     yield spark
     spark.stop()
 
