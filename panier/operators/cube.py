@@ -122,11 +122,13 @@ def _sums(measures) -> list[Column]:
 
 def sales_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact cube: sums of the 13 measures and distinct households per group."""
-    expanded = expand_groups(cells, as_of, rules)
     keys = CUBE_KEYS + ["_axis"]
-    sums = expanded.groupBy(*keys).agg(*_sums(CELL_MEASURES))
-    ids = expanded.select(*keys, F.explode("household_ids").alias("_hh"))
-    households = ids.groupBy(*keys).agg(F.count_distinct("_hh").alias("households"))
+    # Sums expand the cells without their id sets; households expand one
+    # narrow (cell, household) row per id, so no array is copied per group.
+    sums = expand_groups(cells.drop("household_ids"), as_of, rules).groupBy(*keys).agg(*_sums(CELL_MEASURES))
+    group_cols = ["month", "channel", "region", "store", *ATTRIBUTE_COLUMNS]
+    ids = cells.select(*group_cols, F.explode("household_ids").alias("_hh"))
+    households = expand_groups(ids, as_of, rules).groupBy(*keys).agg(F.count_distinct("_hh").alias("households"))
     out = sums.join(households, keys, "left").withColumn(
         "households", F.coalesce(F.col("households"), F.lit(0)).cast("bigint")
     )
