@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_years, month_label
 from ..functions.rules import ATTRIBUTE_COLUMNS, CELL_MEASURES, DEFAULT_RULES, Rules
+from ..sources.sinks import stage
 from .cells import customer_label_of
 
 CUBE_KEYS = ["period", "ref_date", "channel", "region", "store", "customer"]
@@ -120,12 +121,76 @@ def _sums(measures) -> list[Column]:
     return out
 
 
+def expand_periods_and_customers(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per cell, period and customer group, geography kept raw."""
+    with_period = cells.withColumn("_p", F.explode(period_buckets(as_of, rules)))
+    with_cust = with_period.withColumn("_c", F.explode(customer_groups(rules)))
+    return with_cust.select(
+        F.col("_p.period").alias("period"),
+        F.col("_p.ref_date").alias("ref_date"),
+        "channel",
+        "region",
+        "store",
+        F.col("_c.label").alias("customer"),
+        F.col("_c.axis").alias("_axis"),
+        *[c for c in cells.columns if c not in ("month", "channel", "region", "store", *ATTRIBUTE_COLUMNS)],
+    )
+
+
+# Geography levels from the finest up: the raw columns kept at each level.
+_LEVELS = [["channel", "region", "store"], ["channel", "region"], ["channel"], []]
+
+
+def _label_geography(df: DataFrame, kept: list[str], rules: Rules) -> DataFrame:
+    """Replaces raw geography by display labels: a real NULL is 'INCONNU', a
+    column not grouped at this level shows its subtotal label."""
+    subtotal = {"channel": rules.all_channels, "region": rules.all_regions, "store": rules.all_stores}
+    return df.withColumns(
+        {
+            c: (F.coalesce(F.col(c), F.lit(rules.unknown_value)) if c in kept else F.lit(subtotal[c]))
+            for c in ("channel", "region", "store")
+        }
+    )
+
+
+def _rollup(base: DataFrame, aggs_of, name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Aggregates `base` at store level, then each coarser geography level
+    from the level below, and returns all four levels labelled.
+
+    `aggs_of(level_df)` gives the re-aggregations that merge the level
+    below. With a `name`, the store level is staged so each coarser level
+    reads it once; without, Spark reuses its shuffle.
+    """
+    fixed = ["period", "ref_date", "customer", "_axis"]
+    level = base.groupBy(*fixed, *_LEVELS[0]).agg(*aggs_of(None))
+    if name:
+        level = stage(level, name)
+    out = _label_geography(level, _LEVELS[0], rules)
+    for kept in _LEVELS[1:]:
+        level = level.groupBy(*fixed, *kept).agg(*aggs_of(level))
+        out = out.unionByName(_label_geography(level, kept, rules), allowMissingColumns=True)
+    return out
+
+
+def _sum_aggs(measures):
+    def aggs(_):
+        return _sums(measures)
+
+    return aggs
+
+
 def sales_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Exact cube: sums of the 13 measures and distinct households per group."""
+    """Exact cube: sums of the 13 measures and distinct households per group.
+
+    Sums are rolled up from store-level groups to coarser levels. Distinct
+    households expand one narrow (cell, household) row per group and are
+    counted by Spark's distinct aggregation, which shuffles on (group,
+    household) first, so no task holds all ids of a large group.
+    """
     keys = CUBE_KEYS + ["_axis"]
-    # Sums expand the cells without their id sets; households expand one
-    # narrow (cell, household) row per id, so no array is copied per group.
-    sums = expand_groups(cells.drop("household_ids"), as_of, rules).groupBy(*keys).agg(*_sums(CELL_MEASURES))
+    sums = _rollup(
+        expand_periods_and_customers(cells.drop("household_ids"), as_of, rules), _sum_aggs(CELL_MEASURES), None, rules
+    )
     group_cols = ["month", "channel", "region", "store", *ATTRIBUTE_COLUMNS]
     ids = cells.select(*group_cols, F.explode("household_ids").alias("_hh"))
     households = expand_groups(ids, as_of, rules).groupBy(*keys).agg(F.count_distinct("_hh").alias("households"))
@@ -137,11 +202,20 @@ def sales_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> D
 
 def household_sketch_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cube whose household counts are estimated by merging the cells' HLL
-    sketches; every other column equals the exact cube."""
-    expanded = expand_groups(cells, as_of, rules)
-    out = expanded.groupBy(*CUBE_KEYS, "_axis").agg(
-        *_sums(CELL_MEASURES),
-        F.hll_sketch_estimate(F.hll_union_agg("household_sketch")).cast("double").alias("households_estimate"),
+    sketches; every other column equals the exact cube.
+
+    Store-level groups union the sketches of their cells; every coarser
+    geography level unions the sketches of the level below, so a parent's
+    estimate always comes from its children's sketches.
+    """
+
+    def aggs(_):
+        sketch = F.hll_union_agg("household_sketch").alias("household_sketch")
+        return _sums(CELL_MEASURES) + [sketch]
+
+    rolled = _rollup(expand_periods_and_customers(cells, as_of, rules), aggs, "sketch-cube", rules)
+    out = rolled.withColumn(
+        "households_estimate", F.hll_sketch_estimate("household_sketch").cast("double")
     )
     cols = [("households_estimate" if c == "households" else c) for c in CUBE_COLUMNS]
     return out.select(cols)
