@@ -15,7 +15,9 @@ from ..operators import segments as seg_ops
 from ..operators import stores as store_ops
 from ..operators import tickets as ticket_ops
 from ..operators.enrichment import enrich_tickets
-from ..sources.sinks import stage
+from ..functions.dates import day_range_filter
+from ..sources.schemas import TICKET_FACTS
+from ..sources.sinks import read_table, stage
 from ..sources.tables import Sources
 
 # Default reporting date of the jobs when none is given.
@@ -29,11 +31,22 @@ class LoyaltyRun:
     collects a result.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        as_of: date = DEFAULT_AS_OF,
+        rules: Rules = DEFAULT_RULES,
+        facts_table: str | None = None,
+    ):
+        """`facts_table` names a loaded ticket fact table (see
+        `plans.loads.load_tickets`); when given, ticket facts are read from
+        it, pruned to the asked days, instead of being rebuilt from receipts."""
         self.spark = spark
         self.sources = Sources(spark, tables_dir)
         self.as_of = as_of
         self.rules = rules
+        self.facts_table = facts_table
 
     def table(self, name: str) -> DataFrame:
         return self.sources.table(name)
@@ -80,6 +93,9 @@ class LoyaltyRun:
         return hh_ops.pass_holders(self.table("pass_cards"))
 
     def ticket_facts(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        if self.facts_table:
+            table = read_table(self.spark, self.facts_table, TICKET_FACTS)
+            return table.where(day_range_filter("day", start, end)).select(ticket_ops.TICKET_COLUMNS)
         return ticket_ops.ticket_facts(
             self.table("sale_receipts"),
             self.stores,
@@ -104,7 +120,10 @@ class LoyaltyRun:
 
     def staged_facts(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """Ticket facts written once to the shared checkpoint folder and read
-        back, for jobs that read them more than once."""
+        back, for jobs that read them more than once (a loaded fact table is
+        read as it is)."""
+        if self.facts_table:
+            return self.ticket_facts(start, end)
         return stage(self.ticket_facts(start, end), "ticket-facts")
 
     def enriched(self, tickets: DataFrame | None = None, start: date | None = None, end: date | None = None) -> DataFrame:

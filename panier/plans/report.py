@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import add_years, month_first
-from ..functions.rules import ATTRIBUTE_COLUMNS, CELL_MEASURES, DEFAULT_RULES
+from ..functions.rules import ATTRIBUTE_COLUMNS, CELL_MEASURES
 from ..operators import cells as cells_ops
 from ..operators import cube as cube_ops
 from ..operators import report as report_ops
