@@ -113,7 +113,8 @@ def ticket_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = table_path(spark, "ticket_facts_merged")
     receipts = run.table("sale_receipts")
     until = receipts.agg(F.max("ingestedAt")).first()[0]
-    until = until.replace(tzinfo=timezone.utc) if until.tzinfo is None else until
+    # Collected timestamps are naive local times; make the instant explicit.
+    until = until.astimezone(timezone.utc)
     since = min(DEFAULT_MERGE_SINCE, until)
     before = receipts.where(F.col("ingestedAt") <= F.lit(since))
     initial = ticket_ops.ticket_facts(
