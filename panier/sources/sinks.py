@@ -13,6 +13,7 @@ with an empty file, so they read as empty.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
@@ -62,17 +63,34 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_properties(spark: SparkSession, target: str, props: dict[str, str]) -> None:
-    row = {k: str(v) for k, v in props.items()}
-    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/{PROPERTIES_DIR}")
+    """Writes the table's properties as one JSON file in its `_properties`
+    folder, through the table's file system (no Spark job)."""
+    hpath, fs = _hadoop_path(spark, f"{target.rstrip('/')}/{PROPERTIES_DIR}/properties.json")
+    out = fs.create(hpath, True)
+    try:
+        out.write(json.dumps({k: str(v) for k, v in props.items()}, sort_keys=True).encode("utf-8"))
+    finally:
+        out.close()
 
 
 def read_properties(spark: SparkSession, target: str) -> dict[str, str]:
-    try:
-        rows = spark.read.json(f"{target.rstrip('/')}/{PROPERTIES_DIR}").collect()
-    except Exception:
+    hpath, fs = _hadoop_path(spark, f"{target.rstrip('/')}/{PROPERTIES_DIR}/properties.json")
+    if not fs.exists(hpath):
         return {}
-    return rows[0].asDict() if rows else {}
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return json.loads(text) if text else {}
 
 
 def expiry_properties(ttl_days: int, now: datetime | None = None) -> dict[str, str]:
