@@ -137,8 +137,9 @@ def incremental_cells_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the six dimension tables of the shared layer, each stamped to
-    expire, and returns one row per table with its row count and location."""
+    """Rebuilds the six dimension tables of the shared layer (under the
+    warehouse's `shared_layer` folder), each stamped to expire, and returns
+    one row per table with its row count and location."""
     run = LoyaltyRun(spark, tables_dir)
     ttl = run.rules.table_ttl_days
     tables = {
@@ -151,7 +152,7 @@ def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     summary = []
     for name, (df, parts) in tables.items():
-        path = table_path(spark, name)
+        path = table_path(spark, f"shared_layer/{name}")
         written = replace_table(df, path, ttl, parts)
         summary.append((name, path, written.count(), expiry_properties(ttl)["expires_at"]))
     return spark.createDataFrame(summary, "table string, path string, rows bigint, expires_at string")
@@ -159,15 +160,18 @@ def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the monthly cells, the cube and the year-over-year report as
-    tables, each stage reading the previous one from storage."""
+    tables under the warehouse's `report_layer` folder, each stage reading
+    the previous one from storage."""
     run = LoyaltyRun(spark, tables_dir)
     ttl = run.rules.table_ttl_days
-    cells = replace_table(run.monthly_cells(), table_path(spark, "monthly_cells"), ttl, ["month"], FACT_CLUSTER)
+    cells = replace_table(
+        run.monthly_cells(), table_path(spark, "report_layer/monthly_cells"), ttl, ["month"], FACT_CLUSTER
+    )
     cube = replace_table(
-        cube_ops.sales_cube(cells, run.as_of), table_path(spark, "sales_cube"), ttl, ["ref_date"], FACT_CLUSTER
+        cube_ops.sales_cube(cells, run.as_of), table_path(spark, "report_layer/sales_cube"), ttl, ["ref_date"], FACT_CLUSTER
     )
     report = report_ops.report(cube, run.as_of)
-    return replace_table(report, table_path(spark, "commercial_equation"), ttl, ["ref_date"], ["channel", "customer"])
+    return replace_table(report, table_path(spark, "report_layer/commercial_equation"), ttl, ["ref_date"], ["channel", "customer"])
 
 
 def receipt_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
