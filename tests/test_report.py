@@ -107,3 +107,17 @@ def test_subtotals_add_up(spark, sf001):
     assert joined.where(F.col("t") != F.col("tickets_all")).count() == 0
     # A parent's distinct households lie between its largest child's and the children's sum.
     assert joined.where((F.col("households") < F.col("hmax")) | (F.col("households") > F.col("hsum"))).count() == 0
+
+
+def test_original_computation_shows_its_defects(spark, sf001):
+    from panier.plans.report import reference_compat_report
+
+    rep = reference_compat_report(spark, sf001).cache()
+    assert rep.count() > 0
+    # Own-brand food units repeat the food units.
+    assert rep.where(F.col("units_food_own_cy") != F.col("units_food_cy")).count() == 0
+    # Life stages are never labelled, so no life-stage group appears.
+    assert rep.where(F.col("customer").startswith("Lifestage-")).count() == 0
+    # Every (period, geography, customer) appears once.
+    keys = ["period", "channel", "region", "store", "customer"]
+    assert rep.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
