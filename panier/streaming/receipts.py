@@ -8,7 +8,8 @@ sale day, and update them per micro-batch with `foreachBatch`:
 1. the batch is reduced to the latest version of each key it holds;
 2. a key changes when no earlier version was recorded, or the recorded one
    arrived no later than the batch's; earlier versions are looked up in an
-   append-only version log (one folder per batch);
+   append-only version log (one folder per batch, compacted into periodic
+   snapshots);
 3. the sale days touched by a changed key, old or new, are rewritten: their
    rows minus the changed keys, plus the changed keys' new rows;
 4. the batch's versions are recorded last.
@@ -61,20 +62,55 @@ STORE_DAY_REVENUE = StructType(
 
 
 class VersionLog:
-    """Append-only record of the latest receipt versions applied so far."""
+    """Record of the latest receipt versions applied so far.
 
-    def __init__(self, path: str):
+    Each batch appends its versions under `deltas/batch=<id>`. Every
+    `compact_every` batches the latest version of every key is written as a
+    snapshot under `snapshots/upto=<id>`; lookups read the newest snapshot and
+    the deltas after it only, so their cost does not grow with the stream's
+    age. Folders are only ever added, and a replayed batch overwrites its own.
+    """
+
+    def __init__(self, path: str, compact_every: int = 50):
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/snapshots")
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return None
+        done = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
+    def versions(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Every recorded (ticket_id, ingested_at, day) since the newest
+        snapshot, the snapshot included; `before_batch` excludes that batch
+        and later ones."""
+        ensure_table(spark, f"{self.path}/deltas", VERSION_LOG, ["batch"])
+        snapshot = self._latest_snapshot(spark)
+        deltas = read_table(spark, f"{self.path}/deltas", VERSION_LOG)
+        if before_batch is not None:
+            deltas = deltas.where(F.col("batch") < before_batch)
+        if snapshot is None or (before_batch is not None and snapshot >= before_batch):
+            return deltas.select("ticket_id", "ingested_at", "day")
+        base = spark.read.schema(StructType(VERSION_LOG.fields[0:3])).parquet(
+            f"{self.path}/snapshots/upto={snapshot}"
+        )
+        return base.unionByName(deltas.where(F.col("batch") > snapshot).select("ticket_id", "ingested_at", "day"))
 
     def changes(self, batch: DataFrame) -> tuple[DataFrame, list]:
         """The batch's latest version of every key that changes, and the
         sale days the change touches (old and new)."""
-        spark = batch.sparkSession
         latest = latest_receipts(batch)
         keys = latest.select(F.col(KEY).alias("ticket_id"), F.col(ARRIVAL).alias("_new_at"), F.col("creationDate").alias("_new_day"))
-        ensure_table(spark, self.path, VERSION_LOG, ["batch"])
         prior = (
-            read_table(spark, self.path, VERSION_LOG)
+            self.versions(batch.sparkSession)
             .join(keys.select("ticket_id"), "ticket_id", "left_semi")
             .groupBy("ticket_id")
             .agg(F.max("ingested_at").alias("_old_at"), F.max_by("day", "ingested_at").alias("_old_day"))
@@ -94,7 +130,17 @@ class VersionLog:
             F.col(ARRIVAL).alias("ingested_at"),
             F.col("creationDate").alias("day"),
         )
-        entries.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        entries.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(rows.sparkSession, batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Writes the latest version of every key recorded up to `batch_id`."""
+        all_versions = self.versions(spark, before_batch=batch_id + 1)
+        latest = all_versions.groupBy("ticket_id").agg(
+            F.max("ingested_at").alias("ingested_at"), F.max_by("day", "ingested_at").alias("day")
+        )
+        latest.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={batch_id}")
 
 
 def _rewrite_days(target: str, schema: StructType, changed_keys: DataFrame, new_rows: DataFrame, days: list, cluster_by=None) -> None:
@@ -111,8 +157,17 @@ class TicketFactsUpdater:
     """foreachBatch handler keeping the ticket fact table equal to the facts
     of the latest version of every receipt received."""
 
-    def __init__(self, state_dir: str, target: str, stores: DataFrame, barcodes: DataFrame, activities: DataFrame, card_households: DataFrame):
-        self.log = VersionLog(f"{state_dir.rstrip('/')}/versions")
+    def __init__(
+        self,
+        state_dir: str,
+        target: str,
+        stores: DataFrame,
+        barcodes: DataFrame,
+        activities: DataFrame,
+        card_households: DataFrame,
+        compact_every: int = 50,
+    ):
+        self.log = VersionLog(f"{state_dir.rstrip('/')}/versions", compact_every)
         self.target = target
         self.dims = (stores, barcodes, activities, card_households)
 
@@ -159,9 +214,9 @@ class StoreDayRevenueUpdater:
     """foreachBatch handler keeping per store and day revenue over the latest
     receipt versions; a late or re-sent receipt rewrites only its days."""
 
-    def __init__(self, state_dir: str, target: str):
+    def __init__(self, state_dir: str, target: str, compact_every: int = 50):
         state = state_dir.rstrip("/")
-        self.log = VersionLog(f"{state}/versions")
+        self.log = VersionLog(f"{state}/versions", compact_every)
         self.summary_path = f"{state}/receipt_summary"
         self.target = target
 

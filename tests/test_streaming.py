@@ -69,15 +69,17 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     target = os.path.join(scratch, "facts")
     updater = TicketFactsUpdater(
         os.path.join(scratch, "state"), target, run.stores, run.table("barcodes"),
-        run.table("peripheral_activities"), run.card_households,
+        run.table("peripheral_activities"), run.card_households, compact_every=2,
     )
     receipts = run.table("sale_receipts")
     first = receipts.where(F.col("ingestedAt") < F.lit("2024-06-01"))
-    second = receipts.where(F.col("ingestedAt") >= F.lit("2024-06-01"))
-    updater(first, 0)
-    updater(second, 1)
+    middle = receipts.where((F.col("ingestedAt") >= F.lit("2024-06-01")) & (F.col("ingestedAt") < F.lit("2025-03-01")))
+    last = receipts.where(F.col("ingestedAt") >= F.lit("2025-03-01"))
+    updater(first, 1)
+    updater(middle, 2)  # compacts the version log into a snapshot
+    updater(last, 3)
     once = _rows(read_table(spark, target, TICKET_FACTS))
-    updater(second, 1)
+    updater(last, 3)
     assert _rows(read_table(spark, target, TICKET_FACTS)) == once
     assert sorted(once) == _rows(run.ticket_facts().select([f.name for f in TICKET_FACTS.fields]))
 
