@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import workspace_dir
+from ..functions.components import connected_components
+from ..sources.sinks import stage
 
 
 def identity_edges(card_holders: DataFrame, card_links: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) between prefixed node names, with a self
-    loop on every node. A register row links its card to its account,
-    person and household; a link row joins a person and a card."""
+    """Links (a, b) between prefixed node names, with a self loop on every
+    node. A register row links its card to its account, person and household;
+    a link row joins a person and a card."""
 
     def node(prefix: str, c: str):
         return F.when(F.col(c).isNotNull(), F.concat(F.lit(prefix), F.col(c)))
@@ -37,44 +38,17 @@ def identity_edges(card_holders: DataFrame, card_links: DataFrame) -> DataFrame:
         ).alias("e")
     ).select("e.a", "e.b").unionByName(links)
     pairs = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    loops = both.select(F.col("src"), F.col("src").alias("dst"))
-    return both.unionByName(loops).distinct()
-
-
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """(node, component): the least node name of each node's component.
-
-    Each round gives every node the least label among itself and its
-    neighbours, by one join and one grouped MIN over the edges. Labels are
-    checkpointed to the shared checkpoint folder every round, so lineage
-    stays one round long and a lost executor recomputes at most one round.
-    """
-    workspace_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        spread = (
-            edges.join(labels, edges["src"] == labels["node"])
-            .groupBy(edges["dst"].alias("node"))
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = spread.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = spread
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("a"))
+    return pairs.unionByName(nodes.select("a", F.col("a").alias("b"))).distinct()
 
 
 def household_identity_components(card_holders: DataFrame, card_links: DataFrame) -> DataFrame:
     """Every identity node with its component, the component's node count
     and its number of household nodes."""
-    comps = connected_components(identity_edges(card_holders, card_links))
+    edges = identity_edges(card_holders, card_links)
+    nodes = edges.where("a = b").select(F.col("a").alias("node"))
+    joined = nodes.join(connected_components(edges), "node", "left")
+    comps = stage(joined.select("node", F.coalesce("component", "node").alias("component")), "identity")
     stats = comps.groupBy("component").agg(
         F.count(F.lit(1)).alias("size"),
         F.count_if(F.col("node").startswith("household:")).alias("households"),
