@@ -63,6 +63,12 @@ def write_archive(pages: DataFrame, path: str, captured_at: str, min_revisit_byt
     kept.write.parquet(f"{path}/payloads")
 
 
+def _payloads(spark: SparkSession, path: str) -> DataFrame:
+    """The payloads, each checked against its digest."""
+    sound = F.assert_true(F.sha2("payload", 256) == F.col("digest"), F.lit("a payload does not match its digest"))
+    return spark.read.parquet(f"{path}/payloads").where(sound.isNull())
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Reconstructs the records at `path`.
 
@@ -70,10 +76,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     refers to), `digest` and `record`, the record's bytes as a WARC file has
     them. A payload that does not match its digest fails the job.
     """
-    payloads = spark.read.parquet(f"{path}/payloads")
-    sound = F.assert_true(F.sha2("payload", 256) == F.col("digest"), F.lit("a payload does not match its digest"))
-    payloads = payloads.where(sound.isNull())
-    records = spark.read.parquet(f"{path}/headers").join(payloads, "digest")
+    records = spark.read.parquet(f"{path}/headers").join(_payloads(spark, path), "digest")
     body = F.when(header_field("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     record = F.concat(F.col("header").cast("binary"), body, F.lit((_CRLF * 2).encode()))
     return records.select("page_id", "header", "payload", "digest", record.alias("record"))
@@ -85,13 +88,16 @@ def header_field(name: str) -> Column:
     return F.when(value != "", value)
 
 
-def record_summary(records: DataFrame) -> DataFrame:
-    """One narrow row per record: what its header says and how long its
-    payload is."""
+def record_summary(spark: SparkSession, path: str) -> DataFrame:
+    """One narrow row per record at `path`: what its header says and how long
+    its payload is. All payloads are read and checked, but only their lengths
+    are joined to the headers."""
+    lengths = _payloads(spark, path).select("digest", F.length("payload").cast("long").alias("payload_bytes"))
+    records = spark.read.parquet(f"{path}/headers").join(lengths, "digest")
     refers_to = F.regexp_extract(F.coalesce(header_field("WARC-Refers-To"), F.lit("")), rf"{_URN}(-?\d+)", 1)
     return records.select(
         "page_id",
-        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_bytes",
         F.substring_index(header_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"),
         F.when(refers_to != "", refers_to).cast("long").alias("refers_to"),

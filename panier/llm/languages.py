@@ -117,7 +117,7 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = known.select("lang", "doc_id").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_docs)
-    sample = known.join(chosen.select("lang", "doc_id").distinct(), ["lang", "doc_id"], "left_semi")
+    sample = known.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panier.functions.components import connected_components
@@ -33,6 +33,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Estimates stray by 0.03 at a similarity of 0.8; pairs 3 times as far below it are still confirmed.
 MARGIN = 0.1
+LEADERS = 3
 BUCKET_ROWS = 512
 
 _random = np.random.default_rng(7)
@@ -135,8 +136,8 @@ def _band_keys() -> Column:
     return F.posexplode(F.array(*(F.substring("signature", 1 + k * width, width) for k in range(BANDS)))).alias("band", "key")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of the documents whose doc_id is wanted."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,21 +146,27 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                 shingles = [shingle_set(text.as_py(), words).tobytes() for text in rows.column("text")]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(shingles, pa.binary())], names=["doc_id", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stage(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+
+
+def _similar(x: pa.Scalar, y: pa.Scalar, percent: int) -> bool:
+    """Whether two sets, given as their sorted hashes, are similar enough."""
+    both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                similar.append(100 * shared >= percent * (len(both) - shared))
+            similar = [_similar(x, y, percent) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    known = stage(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
-    first, second = (known.select(F.col("doc_id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+    first, second = (sets.select(F.col("doc_id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "x"), ("b", "y")))
     return stage(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar")
 
 
@@ -176,11 +183,14 @@ def _estimated(pairs: DataFrame, least: float) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of different components in one bucket that may be similar.
+    """What may still connect different components, by bucket.
 
     members: band, key, n (rows of the bucket), doc_id, component, n_shingles
     and signature. Large buckets are cut into slices, and every two slices
-    meet in a row of their own. A pair counts in the first band it shares.
+    meet in a row of their own. Returns a row for each meeting with pairs that
+    may be similar, the likeliest first: `meeting`, the documents `ids` and
+    their `components`, and `pairs` of positions in these. A pair counts in
+    the first band it shares.
     """
     slices = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), slices).cast("int")
@@ -190,26 +200,56 @@ def _open_pairs(members: DataFrame, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
+            out = []
             for band, lo, hi, rows in zip(*(batch.column(c) for c in ("band", "lo", "hi", "rows")), strict=True):
                 columns = rows.values
                 ids, component, size, part = (columns.field(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
                 if (component == component[0]).all():
                     continue
                 signature = np.frombuffer(b"".join(columns.field("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                crossing = lo.as_py() != hi.as_py()
+                crossing, pairs, guesses = lo.as_py() != hi.as_py(), [], []
                 for row in range(len(ids)):
                     others = np.flatnonzero((component > component[row]) & ((part != part[row]) | (not crossing)))
                     same = signature[others] == signature[row]
                     guess = estimated_similarity(same.mean(axis=1), size[others], size[row])
                     near = np.flatnonzero(guess >= least)
-                    bands = same[near].reshape(len(near), BANDS, BAND_REGISTERS).all(axis=2)
-                    near = others[near[bands.argmax(axis=1) == band.as_py()]]
-                    found.append(np.column_stack([np.full(len(near), ids[row]), ids[near]]))
-            pairs = np.sort(np.concatenate(found), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-    return groups.mapInArrow(compare, "a long, b long")
+                    near = near[same[near].reshape(len(near), BANDS, BAND_REGISTERS).all(axis=2).argmax(axis=1) == band.as_py()]
+                    pairs.append(np.column_stack([np.full(len(near), row), others[near]]))
+                    guesses.append(guess[near])
+                pairs = np.concatenate(pairs)[np.argsort(-np.concatenate(guesses), kind="stable")]
+                if len(pairs):
+                    used, at = np.unique(pairs, return_inverse=True)
+                    out.append((ids[used].tolist(), component[used].tolist(), at.astype(np.int32).tobytes()))
+            columns = zip(*out, strict=True) if out else ([], [], [])
+            kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["ids", "components", "pairs"])
+
+    found = groups.mapInArrow(compare, "ids array<long>, components array<long>, pairs binary")
+    return stage(found.withColumn("meeting", F.monotonically_increasing_id()), "open-pairs")
+
+
+def _connecting(sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components (a, b) that a confirmed link connects. A pair that
+    others of its meeting have connected already needs no look."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for ids, components, pairs, found in zip(*(batch.column(c) for c in ("ids", "components", "pairs", "found")), strict=True):
+                shingles = dict(zip(found.values.field("doc_id").to_pylist(), found.values.field("shingles"), strict=True))
+                ids, components = ids.as_py(), components.as_py()
+                joined = {c: c for c in components}
+                for x, y in np.frombuffer(pairs.as_py(), np.int32).reshape(-1, 2).tolist():
+                    a, b = joined[components[x]], joined[components[y]]
+                    if a != b and _similar(shingles[ids[x]], shingles[ids[y]], percent):
+                        links.append((a, b))
+                        joined = {c: a if j == b else j for c, j in joined.items()}
+            a, b = zip(*links, strict=True) if links else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    wanted = meetings.select("meeting", F.explode("ids").alias("doc_id")).join(sets, "doc_id")
+    found = wanted.groupBy("meeting").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("found"))
+    return meetings.join(found, "meeting").select("ids", "components", "pairs", "found").mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -234,20 +274,25 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR_
     members = stage(bands.join(buckets, ["band", "key"]), "members")
 
     least = percent / 100 - MARGIN
-    led = members.where("doc_id <> leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    # Of its leaders, a document tries those that it shares most bands with.
+    # What these do not connect is left to the second step.
+    shared = members.where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count("*").alias("bands"))
+    closest = Window.partitionBy("doc_id").orderBy(F.desc("bands"), "leader")
+    tried = shared.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= LEADERS)
+    led = tried.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
     first, second = (sets.select(F.col("doc_id").alias(i), F.col("signature").alias(f"s{i}"), F.col("n_shingles").alias(f"n{i}")) for i in "ab")
-    links = _confirmed(docs, stage(_estimated(led.join(first, "a").join(second, "b"), least), "led"), words, percent)
-    components = connected_components(links)
+    full = _shingle_sets(docs, members.select("doc_id").distinct(), words)
+    components = connected_components(_confirmed(full, _estimated(led.join(first, "a").join(second, "b"), least), percent))
 
     placed = sets.join(components, sets["doc_id"] == components["node"], "left")
     placed = stage(placed.select("doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("component")), "placed")
     named = members.select("band", "key", "n", "doc_id").join(placed.select("doc_id", "component"), "doc_id")
     unsettled = named.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     again = members.select("band", "key", "n", "doc_id").join(unsettled.select("band", "key"), ["band", "key"]).join(placed, "doc_id")
-    more = _confirmed(docs, stage(_open_pairs(again, least), "open"), words, percent)
-
-    joined = connected_components(links.unionByName(more)).select(F.col("node").alias("doc_id"), "component")
-    groups = sets.select("digest", "doc_id").join(joined, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
+    merged = connected_components(_connecting(full, _open_pairs(again, least), percent))
+    joined = placed.join(merged.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
+    joined = joined.select("doc_id", F.coalesce("least", "component").alias("component"))
+    groups = sets.select("digest", "doc_id").join(joined, "doc_id").select("digest", "component")
     out = signed.join(groups, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     kept = F.coalesce(F.col("doc_id") == component, F.lit(True))

@@ -32,7 +32,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the archive of all pages holds, read back from it."""
     path = scratch_path(spark, "archive")
     archive.write_archive(table(spark, sf_dir, "pages"), path, captured_at="2025-01-01T00:00:00Z")
-    return archive.record_summary(archive.read_archive(spark, path))
+    return archive.record_summary(spark, path)
 
 
 def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("base"))
     columns = [c for c in files.columns if c not in ("part", "part_start", "n_tokens", "tokens")]
-    return files.join(bases, "part").select(*columns, (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "tokens")
+    # One row per writing task, so small at any size of the corpus.
+    return files.join(F.broadcast(bases), "part").select(*columns, (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "tokens")
 
 
 def with_checksums(documents: DataFrame) -> DataFrame:
