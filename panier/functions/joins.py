@@ -1,21 +1,11 @@
-"""Join helpers: size-checked broadcasts and skew-safe lookups."""
+"""Join helpers: skew-safe lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Marks `df` for broadcast only when it provably holds at most `max_rows`
-    rows; otherwise returns it unchanged so Spark plans a shuffle join.
-
-    The check counts at most `max_rows + 1` rows, so its cost is bounded.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_null_key(key: Column | str, spread: Column | str) -> Column:
     """A join key in which a NULL is replaced by a per-row value that no real
     key can equal (a NUL character before the row's `spread` value).

@@ -139,9 +139,6 @@ class Rules:
     table_ttl_days: int = 40
     # Sketch precision (log2 of buckets) for mergeable distinct counts.
     sketch_lg_k: int = 15
-    # Dimensions up to this many rows are broadcast to the joins that use them;
-    # only a few narrow columns are broadcast, so this stays within tens of MB.
-    broadcast_max_rows: int = 1_000_000
 
     excluded_locations: tuple[str, ...] = field(default_factory=tuple)
 

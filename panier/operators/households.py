@@ -154,21 +154,23 @@ def app_usage_monthly(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per month: identified users who opened the app, their opening days and
-    the loyalty households they reach."""
+    the loyalty households they reach. A month in which none opened it has
+    zeros."""
     identified = app_activity.where(F.col("appUserStatus") == rules.app_identified_status).withColumn(
         "month", F.trunc("date", "month")
     )
     user_months = identified.groupBy("month", F.col("appUserKey").alias("_u")).agg(
         F.max("openAppFlag").alias("_open"),
         F.count_if(F.col("openAppFlag") == 1).alias("_open_rows"),
-    ).where(F.col("_open") == 1)
+    )
     users = user_months.groupBy("month").agg(
-        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("_open") == 1).alias("active_users"),
         F.sum("_open_rows").cast("bigint").alias("day_rows"),
     )
     reach = _identified_user_households(app_users, card_links, card_holders, rules)
     households = (
-        user_months.join(reach, F.col("_u") == F.col("_user"))
+        user_months.where(F.col("_open") == 1)
+        .join(reach, F.col("_u") == F.col("_user"))
         .groupBy("month")
         .agg(F.count_distinct("household_id").alias("households"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_range_filter
-from ..functions.joins import broadcast_if_small, spread_null_key
+from ..functions.joins import spread_null_key
 
 KEY = "saleTransactionKey"
 ARRIVAL = "ingestedAt"
@@ -127,13 +127,11 @@ def _known_cards(card_holders: DataFrame) -> DataFrame:
     return card_holders.select(F.col("loyaltyCardKey").alias("_card")).distinct()
 
 
-def with_reference_checks(
-    receipts: DataFrame, stores: DataFrame, card_holders: DataFrame, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def with_reference_checks(receipts: DataFrame, stores: DataFrame, card_holders: DataFrame) -> DataFrame:
     """Adds `store_known` and `card_known` flags by left joins to the distinct
-    store GLNs (broadcast when small) and card keys. Anonymous receipts
+    store GLNs and card keys. Anonymous receipts
     join on a spread key, so their shared NULL key never lands in one task."""
-    glns = broadcast_if_small(_known_glns(stores).withColumn("_gln_ok", F.lit(True)), max_broadcast_rows)
+    glns = _known_glns(stores).withColumn("_gln_ok", F.lit(True))
     cards = _known_cards(card_holders).withColumn("_card_ok", F.lit(True))
     with_store = receipts.join(glns, F.col("deliveryPlaceFunctionGlnKey") == F.col("_gln"), "left")
     with_card = with_store.join(

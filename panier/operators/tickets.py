@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small, spread_null_key
+from ..functions.joins import spread_null_key
 from ..functions.rules import DEFAULT_RULES, TICKET_MEASURES, Rules
 from .receipts import KEY, LINES, latest_receipts, receipt_lines
 
@@ -106,11 +106,8 @@ def channel_receipts(latest: DataFrame, stores: DataFrame, rules: Rules = DEFAUL
     """Latest receipts joined to their store rows, with channel and the chain
     used for the activity lookup. Unknown stores drop out; a GLN on several
     store rows gives one row per store row."""
-    store_cols = broadcast_if_small(
-        stores.where(F.col("gln").isNotNull()).select(
-            F.col("gln").alias("_store_gln"), "store", "region", "store_format"
-        ),
-        rules.broadcast_max_rows,
+    store_cols = stores.where(F.col("gln").isNotNull()).select(
+        F.col("gln").alias("_store_gln"), "store", "region", "store_format"
     )
     joined = latest.join(store_cols, latest["deliveryPlaceFunctionGlnKey"] == store_cols["_store_gln"], "inner")
     return joined.drop("_store_gln").withColumns(
@@ -130,14 +127,11 @@ def sales_channel(receipts: DataFrame, stores: DataFrame, rules: Rules = DEFAULT
 
 
 def _core_activities(activities: DataFrame, rules: Rules) -> DataFrame:
-    return broadcast_if_small(
-        activities.where(F.col("peripheralActivityFlag") == F.lit(False)).select(
-            F.col("chainTypeKey").alias("_chain"),
-            F.col("departmentKey").alias("_dept"),
-            F.col("beginDate").alias("_begin"),
-            F.col("endDate").alias("_end"),
-        ),
-        rules.broadcast_max_rows,
+    return activities.where(F.col("peripheralActivityFlag") == F.lit(False)).select(
+        F.col("chainTypeKey").alias("_chain"),
+        F.col("departmentKey").alias("_dept"),
+        F.col("beginDate").alias("_begin"),
+        F.col("endDate").alias("_end"),
     )
 
 
@@ -145,13 +139,10 @@ def _product_flags(barcodes: DataFrame, rules: Rules) -> DataFrame:
     food = F.col("structHyp.hypSectorKey").isin(list(rules.food_hyp_sectors)) & F.col("sectorKey").isin(
         list(rules.food_sectors)
     )
-    return broadcast_if_small(
-        barcodes.select(
-            F.col("barcode").alias("_barcode"),
-            F.coalesce(F.col("brandtypekey") == rules.own_brand_type, F.lit(False)).alias("_own"),
-            F.coalesce(food, F.lit(False)).alias("_food"),
-        ),
-        rules.broadcast_max_rows,
+    return barcodes.select(
+        F.col("barcode").alias("_barcode"),
+        F.coalesce(F.col("brandtypekey") == rules.own_brand_type, F.lit(False)).alias("_own"),
+        F.coalesce(food, F.lit(False)).alias("_food"),
     )
 
 

@@ -223,13 +223,13 @@ SELECT DISTINCT r.household_id, um.month FROM um JOIN reach r ON um.appUserKey =
 APP_USAGE_MONTHLY_SQL = f"""
 WITH um AS (
   SELECT CAST(date_trunc('month', date) AS DATE) AS month, appUserKey,
-         count(*) FILTER (WHERE openAppFlag = 1) AS open_rows
+         count(*) FILTER (WHERE openAppFlag = 1) AS open_rows, max(openAppFlag) = 1 AS opened
   FROM app_activity WHERE appUserStatus = 'identified'
-  GROUP BY 1, 2 HAVING max(openAppFlag) = 1
+  GROUP BY 1, 2
 ),
 reach AS ({APP_REACH_SQL}),
-hh AS (SELECT um.month, count(DISTINCT r.household_id) AS households FROM um JOIN reach r USING (appUserKey) GROUP BY 1)
-SELECT um.month, count(*) AS active_users, CAST(sum(open_rows) AS BIGINT) AS day_rows,
+hh AS (SELECT um.month, count(DISTINCT r.household_id) AS households FROM um JOIN reach r USING (appUserKey) WHERE um.opened GROUP BY 1)
+SELECT um.month, count(*) FILTER (WHERE um.opened) AS active_users, CAST(sum(open_rows) AS BIGINT) AS day_rows,
        CAST(coalesce(max(hh.households), 0) AS BIGINT) AS households
 FROM um LEFT JOIN hh USING (month)
 GROUP BY um.month

@@ -26,10 +26,13 @@ def app_month_stream(
     card_links: DataFrame,
     card_holders: DataFrame,
     as_of: date,
-    late_delay: str = "62 days",
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """New (household, month) pairs from a stream of daily app activity."""
+    """New (household, month) pairs from a stream of daily app activity.
+
+    Activity counts however late it arrives. The state holds one entry per
+    household and month of the two years that are reported.
+    """
     end = previous_month_end(as_of)
     begin = add_years(end, -2)
     opens = activity.where(
@@ -38,14 +41,8 @@ def app_month_stream(
         & F.col("date").between(F.lit(begin), F.lit(end))
     ).select(F.col("appUserKey").alias("_u"), F.trunc("date", "month").alias("month"))
     reach = _identified_user_households(app_users, card_links, card_holders, rules)
-    pairs = opens.join(reach, F.col("_u") == F.col("_user")).select(
-        "household_id", "month", F.col("month").cast("timestamp").alias("_month_ts")
-    )
-    return (
-        pairs.withWatermark("_month_ts", late_delay)
-        .dropDuplicates(["household_id", "month", "_month_ts"])
-        .select("household_id", "month")
-    )
+    pairs = opens.join(reach, F.col("_u") == F.col("_user"))
+    return pairs.select("household_id", "month").dropDuplicates()
 
 
 def start_app_months_stream(

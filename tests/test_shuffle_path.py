@@ -3,11 +3,8 @@ the same facts, even with one card holding a third of all receipts."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
-from panier.functions.rules import DEFAULT_RULES
 from panier.plans.context import LoyaltyRun
 
 
@@ -34,7 +31,7 @@ def test_shuffle_joins_match_broadcast_joins(spark, sf001, scratch):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffle_run = LoyaltyRun(spark, sf001, rules=replace(DEFAULT_RULES, broadcast_max_rows=0))
+        shuffle_run = LoyaltyRun(spark, sf001)
         shuffle_run.sources.overrides["sale_receipts"] = path
         facts = shuffle_run.ticket_facts()
         plan = facts._jdf.queryExecution().executedPlan().toString()

@@ -100,16 +100,16 @@ def test_store_day_revenue_stream_survives_restart(spark, sf001, scratch):
     assert _rows(streamed) == _rows(expected)
 
 
-def test_app_months_stream_survives_restart(spark, sf001, scratch):
+def test_app_months_stream_takes_the_oldest_activity_last(spark, sf001, scratch):
     run = LoyaltyRun(spark, sf001)
     chunks = _split_by_arrival(f"{sf001}/app_activity.parquet", "date", 3)
     source = os.path.join(scratch, "source")
     os.makedirs(source)
     target, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     args = (run.table("app_users"), run.table("card_links"), run.table("card_holders"), run.as_of, target, checkpoint)
-    _feed(chunks[:2], source)
+    _feed(chunks[1:], source)
     start_app_months_stream(spark, source, *args, max_files_per_trigger=1).awaitTermination()
-    _feed(chunks[2:], source)
+    _feed(chunks[:1], source)
     start_app_months_stream(spark, source, *args, max_files_per_trigger=1).awaitTermination()
     streamed = spark.read.schema("household_id string, month date").parquet(target)
     assert streamed.count() == streamed.distinct().count()
