@@ -93,9 +93,10 @@ def customer_label_of(axis: str, value: Column, rules: Rules = DEFAULT_RULES, co
         return F.concat(F.lit(rules.style_label_prefix), renamed)
     if axis == "seg_lifestage":
         if compat:
-            # The original matched labels written without their number
-            # prefix, so every life stage fell through to the default.
-            return F.lit(rules.all_customers)
+            # The original matched labels written without their number prefix,
+            # so only "no life stage" found its label.
+            none = F.lit(rules.no_segment)
+            return F.when(value == none, F.concat(F.lit(rules.lifestage_label_prefix), none)).otherwise(rules.all_customers)
         return F.concat(F.lit(rules.lifestage_label_prefix), F.regexp_replace(value, r"^[0-9]\. ", ""))
     if axis == "seg_rhythm":
         label = F.concat(F.lit(rules.rhythm_label_prefix), value)

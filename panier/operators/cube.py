@@ -68,7 +68,9 @@ def period_buckets(as_of: date, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def geography_levels(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Column:
-    """Array of the four (channel, region, store) label triples of a cell."""
+    """Array of the four (channel, region, store) label triples of a cell, each
+    with the number of columns it keeps, so that a real NULL never merges with
+    a subtotal of the same label."""
     unknown = F.lit(rules.all_regions) if compat else F.lit(rules.unknown_value)
     unknown_store = F.lit(rules.all_stores) if compat else F.lit(rules.unknown_value)
     ch = F.coalesce(F.col("channel"), F.lit(rules.unknown_value))
@@ -76,10 +78,10 @@ def geography_levels(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Colu
     st = F.coalesce(F.col("store"), unknown_store)
     all_ch, all_rg, all_st = F.lit(rules.all_channels), F.lit(rules.all_regions), F.lit(rules.all_stores)
 
-    def triple(a: Column, b: Column, c: Column) -> Column:
-        return F.struct(a.alias("channel"), b.alias("region"), c.alias("store"))
-
-    return F.array(triple(all_ch, all_rg, all_st), triple(ch, all_rg, all_st), triple(ch, rg, all_st), triple(ch, rg, st))
+    levels = [(all_ch, all_rg, all_st), (ch, all_rg, all_st), (ch, rg, all_st), (ch, rg, st)]
+    return F.array(
+        *(F.struct(a.alias("channel"), b.alias("region"), c.alias("store"), F.lit(k).alias("level")) for k, (a, b, c) in enumerate(levels))
+    )
 
 
 def customer_groups(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Column:
@@ -107,6 +109,7 @@ def expand_groups(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, c
         F.col("_g.store").alias("store"),
         F.col("_c.label").alias("customer"),
         F.col("_c.axis").alias("_axis"),
+        F.col("_g.level").alias("_level"),
         *[c for c in cells.columns if c not in ("month", "channel", "region", "store", *ATTRIBUTE_COLUMNS)],
     )
 
@@ -225,7 +228,8 @@ def compat_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) ->
     """The cube as the original report computed it: each cell's measures are
     split evenly over its household ids and summed back after unnesting, so
     cells without households vanish; life stages and one rhythm fall into the
-    everyone group, and real NULL regions and stores look like subtotals."""
+    everyone group, and real NULL regions and stores are labelled like
+    subtotals, in rows of their own."""
     size = F.size("household_ids")
     exploded = cells.where(size > 0).select(
         "*", F.explode("household_ids").alias("_hh"), size.cast("decimal(18,0)").alias("_n")
@@ -234,7 +238,7 @@ def compat_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) ->
         {m: (F.col(m).cast("decimal(28,4)") / F.col("_n")) for m in CELL_MEASURES}
     )
     expanded = expand_groups(shares.drop("household_ids"), as_of, rules, compat=True)
-    out = expanded.groupBy(*CUBE_KEYS, "_axis").agg(
+    out = expanded.groupBy(*CUBE_KEYS, "_axis", "_level").agg(
         *[F.sum(m).alias(m) for m in CELL_MEASURES],
         F.count_distinct("_hh").alias("households"),
     )

@@ -116,8 +116,23 @@ def test_original_computation_shows_its_defects(spark, sf001):
     assert rep.count() > 0
     # Own-brand food units repeat the food units.
     assert rep.where(F.col("units_food_own_cy") != F.col("units_food_cy")).count() == 0
-    # Life stages are never labelled, so no life-stage group appears.
-    assert rep.where(F.col("customer").startswith("Lifestage-")).count() == 0
+    # Of the life stages, only the missing one is labelled.
+    labels = rep.where(F.col("customer").startswith("Lifestage-")).select("customer").distinct().collect()
+    assert [r[0] for r in labels] == ["Lifestage-Aucun"]
     # Every (period, geography, customer) appears once.
     keys = ["period", "channel", "region", "store", "customer"]
     assert rep.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+
+
+def test_original_totals_count_stores_without_region_once(spark):
+    from panier.functions.rules import ATTRIBUTE_COLUMNS, CELL_MEASURES
+    from panier.operators.report import year_pivot
+
+    # Made-up cells: one with a region and one without, in the reporting month.
+    measures = ", ".join(f"{m} decimal(18,4)" for m in CELL_MEASURES)
+    schema = f"month date, channel string, region string, store string, household_ids array<long>, {measures}"
+    rows = [(date(2025, 11, 1), "1- HYPER", r, s, [h], *[Decimal(n)] * len(CELL_MEASURES)) for r, s, h, n in (("R", "S", 1, 100), (None, "T", 2, 10))]
+    cells = spark.createDataFrame(rows, schema).withColumns({a: F.lit(None).cast("string") for a in ATTRIBUTE_COLUMNS})
+    pivot = year_pivot(compat_cube(cells, date(2025, 12, 15)), date(2025, 12, 15), compat=True)
+    total = pivot.where("channel = '1- HYPER' AND region = 'TOUTES' AND store = 'TOUS' AND customer = 'TOUS'").select("revenue_cy").distinct().collect()
+    assert [float(r[0]) for r in total] == [110.0]
