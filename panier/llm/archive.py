@@ -55,11 +55,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str, min_revisit_byt
         F.lit(_CRLF),
     )
     joined.select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/headers")
-    # The bytes of one record stand for each digest: that of the smallest
-    # page_id, once if its row is repeated.
-    owners = firsts.select(F.col("digest").alias("owned"), "first")
-    kept = records.join(owners, (F.col("digest") == F.col("owned")) & F.col("page_id").eqNullSafe(F.col("first")))
-    kept = kept.select("digest", "payload").dropDuplicates(["digest"])
+    kept = records.select("digest", "payload").dropDuplicates(["digest"])
     kept.write.parquet(f"{path}/payloads")
 
 
