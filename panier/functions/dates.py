@@ -40,15 +40,6 @@ def previous_month_end(as_of: date) -> date:
     return month_first(as_of) - timedelta(days=1)
 
 
-def month_starts(first: date, last: date) -> list[date]:
-    """First days of the months from `first`'s month to `last`'s month."""
-    out, m = [], month_first(first)
-    while m <= last:
-        out.append(m)
-        m = add_months(m, 1)
-    return out
-
-
 @dataclass(frozen=True)
 class ReportingDates:
     """The nine window bounds of a reporting date, for years N, N-1 and N-2."""
@@ -68,7 +59,9 @@ class ReportingDates:
 def reporting_dates(as_of: date, last_month_lag: int = 1) -> ReportingDates:
     """Year start, last month's start and last month's end for N, N-1, N-2.
 
-    `last_month_lag` says how many months back "last month" starts.
+    `last_month_lag` says how many months back "last month" starts. Earlier
+    years' bounds are this year's, moved by whole years: 28 February stays 28
+    February in a leap year.
     """
     ys = date(as_of.year, 1, 1)
     lms = add_months(month_first(as_of), -last_month_lag)
@@ -80,10 +73,10 @@ def reporting_dates(as_of: date, last_month_lag: int = 1) -> ReportingDates:
         lme,
         add_years(ys, -1),
         add_years(lms, -1),
-        month_last(add_years(lme, -1)),
+        add_years(lme, -1),
         add_years(ys, -2),
         add_years(lms, -2),
-        month_last(add_years(lme, -2)),
+        add_years(lme, -2),
     )
 
 
@@ -94,11 +87,6 @@ def with_reporting_dates(df: DataFrame, as_of: date, last_month_lag: int = 1) ->
     return df.withColumns({n: F.lit(getattr(rd, n)) for n in names})
 
 
-def month_of(c: Column | str) -> Column:
-    """First day of the month of a date or timestamp, as a date."""
-    return F.trunc(F.to_date(c), "month")
-
-
 def month_label(c: Column | str, prefix: str = "M-") -> Column:
     """'M-01' … 'M-12' for a date."""
     return F.concat(F.lit(prefix), F.date_format(c, "MM"))

@@ -1,20 +1,19 @@
 """Sales cube: monthly cells over periods, geographic levels and customer axes.
 
-Each cell is expanded once into the labelled groups it belongs to: up to three
-periods (its month, year to date, rolling year), four geographic levels and up
-to ten customer groups. Labels are computed before the shuffle, so grouping
-keys are never NULL and subtotals need no `grouping_id` decoding.
-
-Additive measures are summed over expanded cells. Distinct households come
-either from the cells' id sets (exact mode: id sets are exploded and counted
-distinctly, which Spark does in two shuffles keyed by group and id) or from
-mergeable HLL sketches (sketch mode: one sketch per cell, unioned per group,
-so no group ever reads ids again).
+Each cell is expanded into up to three periods (its month, year to date,
+rolling year) and ten customer groups. Store-level groups are formed first;
+channels, regions and the whole group are rolled up from them.
+
+Additive measures are summed. Distinct households come either from the cells'
+id sets (exact mode: ids are made distinct per group, level after level) or
+from mergeable HLL sketches (sketch mode: one sketch per cell, unioned per
+group, so no group ever reads ids again).
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,17 +66,13 @@ def period_buckets(as_of: date, rules: Rules = DEFAULT_RULES) -> Column:
     return F.array_compact(F.array(own, ytd, r12))
 
 
-def geography_levels(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Column:
-    """Array of the four (channel, region, store) label triples of a cell, each
-    with the number of columns it keeps, so that a real NULL never merges with
-    a subtotal of the same label."""
-    unknown = F.lit(rules.all_regions) if compat else F.lit(rules.unknown_value)
-    unknown_store = F.lit(rules.all_stores) if compat else F.lit(rules.unknown_value)
+def geography_levels(rules: Rules = DEFAULT_RULES) -> Column:
+    """Array of the four (channel, region, store) label triples of a cell as
+    the original report labels them: a real NULL region or store looks like a
+    subtotal. Each has the level it belongs to, so the two never merge."""
     ch = F.coalesce(F.col("channel"), F.lit(rules.unknown_value))
-    rg = F.coalesce(F.col("region"), unknown)
-    st = F.coalesce(F.col("store"), unknown_store)
     all_ch, all_rg, all_st = F.lit(rules.all_channels), F.lit(rules.all_regions), F.lit(rules.all_stores)
-
+    rg, st = F.coalesce(F.col("region"), all_rg), F.coalesce(F.col("store"), all_st)
     levels = [(all_ch, all_rg, all_st), (ch, all_rg, all_st), (ch, rg, all_st), (ch, rg, st)]
     return F.array(
         *(F.struct(a.alias("channel"), b.alias("region"), c.alias("store"), F.lit(k).alias("level")) for k, (a, b, c) in enumerate(levels))
@@ -94,13 +89,13 @@ def customer_groups(rules: Rules = DEFAULT_RULES, compat: bool = False) -> Colum
     return F.filter(F.array(*groups), lambda g: g["label"].isNotNull())
 
 
-def expand_groups(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES, compat: bool = False) -> DataFrame:
-    """One row per cell and labelled group it belongs to; cells outside every
+def expand_groups(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per cell and group it belongs to under the original labels; cells outside every
     period have only their month group. `_axis` names the customer axis, so
     groups of different axes never merge even when their labels agree."""
     with_period = cells.withColumn("_p", F.explode(period_buckets(as_of, rules)))
-    with_geo = with_period.withColumn("_g", F.explode(geography_levels(rules, compat)))
-    with_cust = with_geo.withColumn("_c", F.explode(customer_groups(rules, compat)))
+    with_geo = with_period.withColumn("_g", F.explode(geography_levels(rules)))
+    with_cust = with_geo.withColumn("_c", F.explode(customer_groups(rules, compat=True)))
     return with_cust.select(
         F.col("_p.period").alias("period"),
         F.col("_p.ref_date").alias("ref_date"),
@@ -182,22 +177,33 @@ def _sum_aggs(measures):
     return aggs
 
 
+def _household_counts(cells: DataFrame, as_of: date, rules: Rules) -> DataFrame:
+    """Distinct households per group. They are made distinct for each store
+    first; every coarser level starts from the distinct households of the
+    level below, so it reads fewer rows and never the cells again."""
+    fixed = ["period", "ref_date", "customer", "_axis"]
+    ids = cells.select("month", *_LEVELS[0], *ATTRIBUTE_COLUMNS, F.explode("household_ids").alias("_hh"))
+    seen, levels = expand_periods_and_customers(ids, as_of, rules), []
+    for kept in _LEVELS:
+        seen = seen.select(*fixed, *kept, "_hh").distinct()
+        if not levels:
+            seen = stage(seen, "store-households")
+        levels.append(_label_geography(seen.groupBy(*fixed, *kept).agg(F.count("_hh").alias("households")), kept, rules))
+    return reduce(DataFrame.unionByName, levels)
+
+
 def sales_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact cube: sums of the 13 measures and distinct households per group.
 
-    Sums are rolled up from store-level groups to coarser levels. Distinct
-    households expand one narrow (cell, household) row per group and are
-    counted by Spark's distinct aggregation, which shuffles on (group,
-    household) first, so no task holds all ids of a large group.
+    Both are rolled up from store-level groups to coarser levels. Households
+    are shuffled by (group, household) before they are counted, so no task
+    holds all ids of a large group.
     """
     keys = CUBE_KEYS + ["_axis"]
     sums = _rollup(
         expand_periods_and_customers(cells.drop("household_ids"), as_of, rules), _sum_aggs(CELL_MEASURES), None, rules
     )
-    group_cols = ["month", "channel", "region", "store", *ATTRIBUTE_COLUMNS]
-    ids = cells.select(*group_cols, F.explode("household_ids").alias("_hh"))
-    households = expand_groups(ids, as_of, rules).groupBy(*keys).agg(F.count_distinct("_hh").alias("households"))
-    out = sums.join(households, keys, "left").withColumn(
+    out = sums.join(_household_counts(cells, as_of, rules), keys, "left").withColumn(
         "households", F.coalesce(F.col("households"), F.lit(0)).cast("bigint")
     )
     return out.select(CUBE_COLUMNS)
@@ -237,7 +243,7 @@ def compat_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) ->
     shares = exploded.withColumns(
         {m: (F.col(m).cast("decimal(28,4)") / F.col("_n")) for m in CELL_MEASURES}
     )
-    expanded = expand_groups(shares.drop("household_ids"), as_of, rules, compat=True)
+    expanded = expand_groups(shares.drop("household_ids"), as_of, rules)
     out = expanded.groupBy(*CUBE_KEYS, "_axis", "_level").agg(
         *[F.sum(m).alias(m) for m in CELL_MEASURES],
         F.count_distinct("_hh").alias("households"),

@@ -27,15 +27,19 @@ def latest_receipts(receipts: DataFrame, start: date | None = None, end: date |
     once by receipt key and the top row per key is kept (exact copies tie and
     collapse to one). When a range is given, a receipt is dropped if a later
     version of it lies outside the range: that check reads only the key and
-    arrival columns of the other days, and joins on the receipt key so the
-    in-range rows keep their partitioning for the ticket aggregation.
+    arrival columns of other days' rows that arrived after the first row in
+    range, and joins on the receipt key so the in-range rows keep their
+    partitioning for the ticket aggregation.
     """
     in_range = receipts.where(day_range_filter("creationDate", start, end))
     w = Window.partitionBy(KEY).orderBy(F.col(ARRIVAL).desc())
     latest = in_range.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     if start is None and end is None:
         return latest
-    outside = receipts.where(~day_range_filter("creationDate", start, end)).select(
+    # As a literal, so that the scan skips files and row groups by it.
+    earliest = in_range.agg(F.min(F.unix_micros(ARRIVAL))).first()[0]
+    later = F.col(ARRIVAL) > F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    outside = receipts.where(~day_range_filter("creationDate", start, end) & later).select(
         F.col(KEY).alias("_k"), F.col(ARRIVAL).alias("_t")
     )
     return latest.join(outside, (latest[KEY] == outside["_k"]) & (outside["_t"] > latest[ARRIVAL]), "left_anti")

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.dates import add_years, month_first
+from ..functions.dates import add_years, month_first, month_last
 from ..operators import analytics as ops
 from .context import DEFAULT_AS_OF, LoyaltyRun
 from .dimensions import CLUB_MEMBERS_SQL
@@ -19,7 +19,8 @@ from .tickets import CORE_SALE_LINES_SQL, TICKET_FACTS_SQL
 def monthly_region_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This year's months by region against the same month last year."""
     run = LoyaltyRun(spark, tables_dir)
-    return ops.monthly_region_kpis(run.ticket_facts(), run.as_of)
+    facts = run.ticket_facts(date(run.as_of.year - 1, 1, 1), month_last(run.as_of))
+    return ops.monthly_region_kpis(facts, run.as_of)
 
 
 def store_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def visit_frequency_distribution(spark: SparkSession, tables_dir: str) -> DataFr
 def top_growth_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten fastest-growing stores of each channel, year to date."""
     run = LoyaltyRun(spark, tables_dir)
-    return ops.top_growth_stores(run.ticket_facts(), run.as_of)
+    facts = run.ticket_facts(date(run.as_of.year - 1, 1, 1), run.as_of)
+    return ops.top_growth_stores(facts, run.as_of)
 
 
 def own_brand_share_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def subscriber_spend_comparison(spark: SparkSession, tables_dir: str) -> DataFra
 def household_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Households active in the previous rolling year but not the current one."""
     run = LoyaltyRun(spark, tables_dir)
-    return ops.household_churn(run.ticket_facts(), run.as_of)
+    return ops.household_churn(run.ticket_facts(add_years(run.as_of, -2), run.as_of), run.as_of)
 
 
 def household_first_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def household_first_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and spend scores of last year's households."""
     run = LoyaltyRun(spark, tables_dir)
-    return ops.rfm_scores(run.ticket_facts(), run.as_of)
+    return ops.rfm_scores(run.ticket_facts(add_years(run.as_of, -1), run.as_of), run.as_of)
 
 
 def app_user_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:

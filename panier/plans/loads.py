@@ -22,6 +22,7 @@ from ..operators.cells import CELL_COLUMNS
 from ..sources.schemas import MONTHLY_CELLS, TICKET_FACTS
 from ..sources.sinks import (
     expiry_properties,
+    read_properties,
     read_table,
     replace_partitions,
     replace_table,
@@ -58,12 +59,21 @@ def load_tickets(run: LoyaltyRun, target: str, start: date, end: date) -> DataFr
 def merge_tickets(run: LoyaltyRun, target: str, since: datetime, until: datetime) -> DataFrame:
     """Merges receipts that arrived in (since, until] into the fact table.
 
+    The upper bound is recorded with the table. Where one is recorded, it
+    takes the place of `since`: no arrival is left out between two merges, and
+    rerunning a window that is already merged changes nothing.
+
     A receipt key with a new arrival has its latest version among the new
     rows, so its facts are recomputed from those rows alone. The sale days
     touched by a changed key, before or after, are rewritten: their old rows
-    minus the changed keys, plus the new facts. The upper bound is recorded.
+    minus the changed keys, plus the new facts.
     """
     spark = run.spark
+    merged_until = read_properties(spark, target).get("ingested_until")
+    if merged_until:
+        since = datetime.fromisoformat(merged_until)
+    if until <= since:
+        return read_table(spark, target, TICKET_FACTS)
     receipts = run.table("sale_receipts")
     window = receipts.where((F.col("ingestedAt") > F.lit(since)) & (F.col("ingestedAt") <= F.lit(until)))
     changed = window.select(F.col("saleTransactionKey").alias("ticket_id")).distinct()
@@ -120,7 +130,7 @@ def ticket_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial = ticket_ops.ticket_facts(
         before, run.stores, run.table("barcodes"), run.table("peripheral_activities"), run.card_households
     )
-    write_partitioned(initial.select([f.name for f in TICKET_FACTS.fields]), target, ["day"])
+    write_partitioned(initial.select([f.name for f in TICKET_FACTS.fields]), target, ["day"], FACT_CLUSTER)
     write_properties(spark, target, {"ingested_until": since.isoformat()})
     return merge_tickets(run, target, since, until).select(ticket_ops.TICKET_COLUMNS)
 
@@ -182,8 +192,7 @@ def receipt_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = stage(
         receipt_ops.receipt_validation(run.table("sale_receipts"), run.stores, run.table("card_holders")), "validated"
     )
-    clean = receipt_ops.clean(validated)
-    clean.write.mode("overwrite").partitionBy("creationDate").parquet(table_path(spark, "clean_receipts"))
+    write_partitioned(receipt_ops.clean(validated), table_path(spark, "clean_receipts"), ["creationDate"])
     return replace_table(receipt_ops.quarantined(validated), table_path(spark, "quarantined_receipts"), None)
 
 

@@ -30,8 +30,3 @@ def sql_ratio(a: str, b: str, places: int, scale_inputs: int = 4, precision: int
 
 def sql_ratio_or_zero(a: str, b: str, places: int = 2, precision: int = 10) -> str:
     return f"coalesce({sql_ratio(a, b, places, precision=precision)}, CAST(0 AS DECIMAL({precision},{places})))"
-
-
-def with_ctes(ctes: list[tuple[str, str]], body: str) -> str:
-    parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes)
-    return f"WITH {parts}\n{body}"

@@ -105,16 +105,19 @@ def write_clustered(df: DataFrame, by: list[str] | None, keys: list[str]) -> Dat
     """Keeps rows with equal filter keys together: range-partitions on the
     partition column and the keys, then sorts each task's rows by them, so
     each file covers a narrow key range and Parquet statistics skip the rest.
+    A hash of the row ends the range key, so rows that share all of these
+    keys, such as a busy store's day, can spread over several tasks.
     """
     cols = list(by or []) + list(keys)
     if not cols:
         return df
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    return df.repartitionByRange(*cols, F.xxhash64(*df.columns)).sortWithinPartitions(*cols)
 
 
-def write_partitioned(df: DataFrame, target: str, by: list[str], mode: str = "overwrite") -> None:
-    """Writes `df` partitioned by the given columns."""
-    df.write.mode(mode).partitionBy(*by).parquet(target)
+def write_partitioned(df: DataFrame, target: str, by: list[str], cluster_by: list[str] | None = None) -> None:
+    """Replaces the table at `target` with `df`, partitioned by the given
+    columns. Few tasks share a partition, so it gets few files."""
+    write_clustered(df, by, cluster_by or []).write.mode("overwrite").partitionBy(*by).parquet(target)
 
 
 def replace_table(

@@ -6,13 +6,14 @@ import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panier.operators.cells import CELL_COLUMNS
 from panier.operators.tickets import TICKET_COLUMNS
 from panier.plans.context import LoyaltyRun
 from panier.plans.loads import load_tickets, merge_tickets, refresh_cell_months
 from panier.sources.schemas import MONTHLY_CELLS, TICKET_FACTS
-from panier.sources.sinks import read_properties, read_table, replace_table
+from panier.sources.sinks import append_rows, read_properties, read_table, replace_table, write_clustered
 
 
 def _rows(df):
@@ -65,6 +66,9 @@ def test_merging_new_arrivals_equals_a_full_rebuild_and_reruns_change_nothing(sp
     assert merged == _rows(run.ticket_facts())
     merge_tickets(run, target, since, until)
     assert _rows(read_table(spark, target, TICKET_FACTS).select(TICKET_COLUMNS)) == merged
+    # An older window must not bring older versions of its receipts back.
+    merge_tickets(run, target, datetime(2025, 1, 1, tzinfo=timezone.utc), since)
+    assert _rows(read_table(spark, target, TICKET_FACTS).select(TICKET_COLUMNS)) == merged
     assert read_properties(spark, target)["ingested_until"].startswith("2026-12-31")
 
 
@@ -82,3 +86,21 @@ def test_incremental_cells_replace_only_chosen_months(spark, sf001, scratch):
     after_first = _rows(table)
     refresh_cell_months(run, target, months)
     assert _rows(read_table(spark, target, MONTHLY_CELLS).select(CELL_COLUMNS)) == after_first
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark):
+    sales = spark.range(20_000).select("id", F.lit(date(2025, 1, 1)).alias("day"), F.lit("store").alias("store"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = write_clustered(sales, ["day"], ["store"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 5_000
+
+
+def test_appended_rows_take_the_types_of_the_table(spark, scratch):
+    target = os.path.join(scratch, "typed")
+    schema = StructType([StructField("store", StringType()), StructField("tickets", LongType())])
+    append_rows(spark.createDataFrame([(1, "a"), (None, "b")], "tickets int, store string"), target, schema)
+    append_rows(spark.createDataFrame([("c", "3")], "store string, tickets string"), target, schema)
+    assert _rows(read_table(spark, target, schema)) == [("a", "1"), ("b", "None"), ("c", "3")]

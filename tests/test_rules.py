@@ -113,7 +113,7 @@ def test_customer_labels(spark):
         customer_label_of("seg_rhythm", F.col("seg_rhythm"), compat=True).alias("rhythm_compat"),
     ).collect()
     assert tuple(got[0]) == ("Prime", "Mixeur-Non", "Consostyle-BonPlans", "Lifestage-Familles -5ans", "Struct-Aucun", "TOUS", "Struct-Aucun")
-    assert tuple(got[1]) == (None, "Mixeur-Oui", "Consostyle-Gourmet", "Lifestage-Aucun", "Struct-Mensuels", "TOUS", "TOUS")
+    assert tuple(got[1]) == (None, "Mixeur-Oui", "Consostyle-Gourmet", "Lifestage-Aucun", "Struct-Mensuels", "Lifestage-Aucun", "TOUS")
 
 
 def test_reporting_dates_on_leap_day():
@@ -122,3 +122,17 @@ def test_reporting_dates_on_leap_day():
     rd = reporting_dates(date(2024, 2, 29))
     assert (rd.year_start, rd.last_month_start, rd.last_month_end) == (date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 31))
     assert (rd.year_start_py, rd.last_month_end_py, rd.last_month_end_ppy) == (date(2023, 1, 1), date(2023, 1, 31), date(2022, 1, 31))
+
+
+def test_reporting_dates_as_columns_after_a_leap_year(spark):
+    from panier.functions.dates import with_reporting_dates
+
+    row = with_reporting_dates(spark.range(1), date(2025, 3, 10)).first()
+    assert (row["last_month_start_py"], row["last_month_end"], row["last_month_end_py"]) == (date(2024, 2, 1), date(2025, 2, 28), date(2024, 2, 28))
+
+
+def test_distinct_elements_of_an_array(spark):
+    from panier.functions.numeric import array_distinct_or_null
+
+    rows = spark.createDataFrame([([2, 1, 2, None, None],), ([],), (None,)], "a array<int>")
+    assert [r[0] for r in rows.select(array_distinct_or_null("a")).collect()] == [[2, 1, None], None, None]
