@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .samples import has_low_hash
+
 UNDETERMINED = "und"
 SAMPLE_DOCS = 400
 MAX_CONTEXTS = 1 << 14
@@ -116,7 +118,9 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
     Without any, every text is undetermined."""
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = known.select("lang", "doc_id").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_docs)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    low = known.select("lang", "doc_id").join(sizes, "lang").where(has_low_hash("doc_id", sample_docs, F.col("size")))
+    chosen = low.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_docs)
     sample = known.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .samples import has_low_hash
+
 SAMPLE_DOCS = 2000
 DICTIONARY_BYTES = 110_000
 # Pieces as long as this still profit from the dictionary to their end.
@@ -97,7 +99,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     proportions. With fewer than two texts of a class, nothing is learned."""
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     shares = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
-    chosen = [marked.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs) for q in (0, 1)]
+    low = [marked.where((F.col("quality") == q) & has_low_hash("doc_id", sample_docs, F.lit(shares.get(q, 0)))) for q in (0, 1)]
+    chosen = [rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs) for rows in low]
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     sample = texts.toArrow().to_pandas()
     sample = sample.sort_values(["doc_id", "quality", "text"]).sample(frac=1, random_state=0)
