@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from panier.plans import analytics as ana
+from panier.plans import baskets, comparisons
 from panier.plans import dimensions as dims
 from panier.plans import loads
 from panier.plans import streams
@@ -10,6 +11,10 @@ from panier.plans import report as rep
 from panier.plans import tickets as tix
 
 PAIRS = {
+    "receipt_product_sets": (baskets.receipt_product_sets, baskets.RECEIPT_PRODUCT_SETS_SQL),
+    "product_affinity": (baskets.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
+    "channel_migration": (comparisons.channel_migration, comparisons.CHANNEL_MIGRATION_SQL),
+    "comparable_store_sales": (comparisons.comparable_store_sales, comparisons.COMPARABLE_STORE_SALES_SQL),
     "store_dimension": (dims.store_dimension, dims.STORE_DIMENSION_SQL),
     "card_households": (dims.card_households, dims.CARD_HOUSEHOLDS_SQL),
     "subscription_periods": (dims.subscription_periods, dims.SUBSCRIPTION_PERIODS_SQL),
