@@ -11,6 +11,7 @@ from ..functions.dates import add_years, month_first
 from ..functions.rules import ATTRIBUTE_COLUMNS, CELL_MEASURES
 from ..operators import cells as cells_ops
 from ..operators import cube as cube_ops
+from ..operators import cube_analysis
 from ..operators import report as report_ops
 from .context import DEFAULT_AS_OF, LoyaltyRun
 from .dimensions import (
@@ -20,7 +21,7 @@ from .dimensions import (
     PASS_HOLDERS_SQL,
     SUBSCRIPTION_PERIODS_SQL,
 )
-from .sqltext import d
+from .sqltext import d, sql_ratio
 from ..sources.sinks import stage
 from .warehouse import publish
 from .tickets import TICKET_FACTS_SQL
@@ -52,6 +53,17 @@ def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(cube, "sales_cube", ["ref_date"], CLUSTER)
 
 
+def cube_subtotal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the cube table and checks the subtotals it then holds."""
+    return cube_analysis.cube_subtotal_check(sales_cube(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed each group's revenue: households, visits or baskets."""
+    run = LoyaltyRun(spark, tables_dir)
+    return cube_analysis.revenue_change_drivers(cube_ops.sales_cube(stage(run.monthly_cells(), "cells"), run.as_of), run.as_of)
+
+
 def household_sketch_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cube whose household counts merge one HLL sketch per cell."""
     run = LoyaltyRun(spark, tables_dir)
@@ -218,3 +230,25 @@ FROM sums s LEFT JOIN hh h
  AND s.region_label = h.region_label AND s.store_label = h.store_label AND s.customer = h.customer
 WHERE s.customer IS NOT NULL
 """
+
+_year_rows = f"""
+  SELECT *, CAST(revenue AS DECIMAL(14,4)) AS r, CAST(households AS DECIMAL(9,0)) AS h, CAST(tickets AS DECIMAL(9,0)) AS n
+  FROM c WHERE (period NOT LIKE 'M-%' OR period <= 'M-{_T.month:02d}') AND year(ref_date) ="""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH c AS ({SALES_CUBE_SQL}),
+a AS ({_year_rows} {_T.year}),
+b AS ({_year_rows} {_T.year - 1}),
+j AS (
+  SELECT period, channel, region, store, customer, CAST(coalesce(a.ref_date, b.ref_date + INTERVAL 1 YEAR) AS DATE) AS ref_date,
+    CAST(coalesce(a.revenue, 0) AS DECIMAL(28,4)) AS revenue_cy, CAST(coalesce(b.revenue, 0) AS DECIMAL(28,4)) AS revenue_py,
+    coalesce(a.r, 0) AS r1, coalesce(b.r, 0) AS r0, a.h AS h1, b.h AS h0, a.n AS n1, b.n AS n0,
+    coalesce(a.h * b.h > 0 AND a.n * b.n > 0, false) AS known
+  FROM a FULL JOIN b USING (period, channel, region, store, customer)
+)
+SELECT period, ref_date, channel, region, store, customer, revenue_cy, revenue_py, revenue_cy - revenue_py AS revenue_change,
+  CASE WHEN known THEN {sql_ratio('(h1 - h0) * r0', 'h0', 2, precision=28)} END AS households_effect,
+  CASE WHEN known THEN {sql_ratio('CAST(n1 * h0 - h1 * n0 AS DECIMAL(14,0)) * r0', 'h0 * n0', 2, precision=28)} END AS frequency_effect,
+  CASE WHEN known THEN {sql_ratio('r1 * n0 - n1 * r0', 'n0', 2, precision=28)} END AS basket_effect
+FROM j
+"""

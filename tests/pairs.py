@@ -46,6 +46,7 @@ PAIRS = {
     "enrich_tickets": (rep.enrich_tickets, rep.ENRICH_TICKETS_SQL),
     "monthly_cells": (rep.monthly_cells, rep.MONTHLY_CELLS_SQL),
     "customer_label": (rep.customer_label, rep.CUSTOMER_LABEL_SQL),
+    "revenue_change_drivers": (rep.revenue_change_drivers, rep.REVENUE_CHANGE_DRIVERS_SQL),
     "sales_cube": (rep.sales_cube, rep.SALES_CUBE_SQL),
     "monthly_region_kpis": (ana.monthly_region_kpis, ana.MONTHLY_REGION_KPIS_SQL),
     "store_revenue_rollup": (ana.store_revenue_rollup, ana.STORE_REVENUE_ROLLUP_SQL),

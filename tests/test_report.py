@@ -136,3 +136,11 @@ def test_original_totals_count_stores_without_region_once(spark):
     pivot = year_pivot(compat_cube(cells, date(2025, 12, 15)), date(2025, 12, 15), compat=True)
     total = pivot.where("channel = '1- HYPER' AND region = 'TOUTES' AND store = 'TOUS' AND customer = 'TOUS'").select("revenue_cy").distinct().collect()
     assert [float(r[0]) for r in total] == [110.0]
+
+
+def test_written_cube_adds_up(spark, sf001):
+    from panier.plans.report import cube_subtotal_check
+
+    checked = cube_subtotal_check(spark, sf001)
+    assert checked.count() > 0
+    assert checked.where("size(failed) > 0").take(3) == []
