@@ -119,7 +119,8 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
-    low = known.select("lang", "doc_id").join(sizes, "lang").where(has_low_hash("doc_id", sample_docs, F.col("size")))
+    # One row per language; a shuffle would bring a common language to one task.
+    low = known.select("lang", "doc_id").join(F.broadcast(sizes), "lang").where(has_low_hash("doc_id", sample_docs, F.col("size")))
     chosen = low.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_docs)
     sample = known.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
 
