@@ -31,8 +31,8 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
-# Estimates stray by 0.03 at a similarity of 0.8; pairs 3 times as far below it are still confirmed.
-MARGIN = 0.1
+# Estimates stray by 0.03 at a similarity of 0.8. At 6 times that, they keep all but 5 in a billion links for the full sets to confirm.
+MARGIN = 0.2
 LEADERS = 3
 BUCKET_ROWS = 512
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panier.llm import languages, mixing, quality, queries
-from panier.llm.near_duplicates import near_duplicates
+from panier.llm.near_duplicates import BANDS, estimated_similarity, near_duplicates, registers, shingle_set
 
 DOCS = "doc_id long, source string, text string"
 
@@ -55,6 +55,18 @@ def test_groups_match_all_pairs(spark, words):
     assert {r[0]: (r[1], r[2], r[3]) for r in got.collect()} == _components(docs, words)
 
 
+def test_links_with_low_estimates(spark):
+    docs = []
+    for k in range(0, 20_000, 2):
+        pair = [" ".join(f"w{k}x{i}" for i in range(n)) for n in (4, 5)]
+        same = np.equal(*(registers(shingle_set(text, 1)) for text in pair))
+        if estimated_similarity(same.mean(), 4, 5) < 0.7 and same.reshape(BANDS, -1).all(axis=1).any():
+            docs += zip((k, k + 1), pair, strict=True)
+    assert len(docs) >= 4
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), words=1)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {d: d - d % 2 for d, _ in docs}
+
+
 def test_odd_rows_in_groups(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (4, "a b c"), (5, None)]
