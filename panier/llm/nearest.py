@@ -125,7 +125,8 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 5, share: flo
     # Blocks of few cells each; a large cell spreads over several tasks.
     near = placed.repartitionByRange("cell", F.xxhash64("vector")).sortWithinPartitions("cell")
     index = stage(pack(near, ENTRY_ROWS, by_cell), "multi-index")
-    enough = share * counts.sum()
+    # A query's own vector is one of the entries, so k others take k + 1.
+    enough = max(share * counts.sum(), k + 1)
 
     def visited(block: np.ndarray) -> tuple[np.ndarray, bytes]:
         return np.arange(len(block)), np.packbits(books.visits(_unit(block), counts, enough), axis=1).tobytes()

@@ -69,3 +69,10 @@ def test_few_or_no_vectors(spark, search):
     assert search(none, F.lit(True)).count() == 0
     two = spark.createDataFrame(_rows([[1.0, 2.0], [2.0, 1.0]]), "vec_id long, embedding array<float>")
     assert {q: [i for i, _ in r] for q, r in _found(search(two, F.lit(True))).items()} == {0: [1], 1: [0]}
+
+
+@pytest.mark.parametrize("size", range(3, 9))
+def test_small_tables_fill_the_ranks(spark, size):
+    table = spark.createDataFrame(_rows(np.random.default_rng(size).normal(size=(size, 4))), "vec_id long, embedding array<float>")
+    got = _found(nearest_neighbours(table, F.lit(True), k=5))
+    assert {q: len(r) for q, r in got.items()} == dict.fromkeys(range(size), min(5, size - 1))
