@@ -84,16 +84,13 @@ def header_field(name: str) -> Column:
     return F.when(value != "", value)
 
 
-def record_summary(spark: SparkSession, path: str) -> DataFrame:
-    """One narrow row per record at `path`: what its header says and how long
-    its payload is. All payloads are read and checked, but only their lengths
-    are joined to the headers."""
-    lengths = _payloads(spark, path).select("digest", F.length("payload").cast("long").alias("payload_bytes"))
-    records = spark.read.parquet(f"{path}/headers").join(lengths, "digest")
+def record_summary(records: DataFrame) -> DataFrame:
+    """One narrow row per reconstructed record: what its header says and how
+    long its payload is."""
     refers_to = F.regexp_extract(F.coalesce(header_field("WARC-Refers-To"), F.lit("")), rf"{_URN}(-?\d+)", 1)
     return records.select(
         "page_id",
-        "payload_bytes",
+        F.length("payload").cast("long").alias("payload_bytes"),
         F.substring_index(header_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"),
         F.when(refers_to != "", refers_to).cast("long").alias("refers_to"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panier.llm import archive, attribution, packing, token_files
+from panier.llm import archive, attribution, packing, queries, token_files
 from panier.llm.tokens import encoder, tokenizer_json
 
 TEXTS = [None, "", " ", "a", "It's  the   end \n\n of\t it. ", "Élan über 12,5 % ß", "漢字 and emoji 🙂 ", "x" * 3000, "word " * 5000, "The end. \n \nNext\n", "<|endoftext|> a"]
@@ -81,9 +81,16 @@ def test_archive_restores_records(spark, scratch):
     long = "é" * 60
     rows = [(5, "u\r\n5", long), (3, None, long), (9, "u9", long), (1, "u1", "short"), (2, "u2", "short"), (4, "u4", None), (3, None, long)]
     archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc", "2025-01-01T00:00:00Z")
-    summary = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in archive.record_summary(spark, f"{scratch}/warc").collect()}
+    summary = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in archive.record_summary(archive.read_archive(spark, f"{scratch}/warc")).collect()}
     assert summary == {5: (120, "revisit", 3), 3: (120, "response", None), 9: (120, "revisit", 3), 1: (5, "response", None), 2: (5, "response", None), 4: (0, "response", None)}
     records = archive.read_archive(spark, f"{scratch}/warc").collect()
     html = {r[0]: (r[2] or "").encode() for r in rows}
     assert len(records) == len(rows) and all(bytes(r["payload"]) == html[r["page_id"]] for r in records)
     assert spark.read.parquet(f"{scratch}/warc/payloads").count() == 3
+
+
+def test_archived_pages_come_from_restored_records(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "u1", "one"), (2, "u2", "two")], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    restored = archive.read_archive
+    monkeypatch.setattr(archive, "read_archive", lambda *where: restored(*where).where("page_id = 2"))
+    assert [r["page_id"] for r in queries.archived_pages(spark, scratch).collect()] == [2]
