@@ -26,6 +26,11 @@ MAX_CONTEXTS = 1 << 14
 # A text's evidence counts as if it were at most this long, as neighbouring
 # bytes tell much the same.
 EVIDENCE_BYTES = 64
+# Encoded data take 7 times a language's usual bits per byte, most texts of other
+# languages 3 times as many. Mixed languages, capitals and codes within a text
+# take up to twice as many; in short texts more, but few bits in all.
+FOREIGN_RATIO = 2.5
+FOREIGN_SLACK_BITS = 512
 
 _LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -112,17 +117,21 @@ class ContextTrees:
         return out
 
 
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
-    """Learns from at most `sample_docs` documents of each language, chosen by
-    a hash of doc_id. docs: doc_id, text and lang; null langs are left out.
-    Without any, every text is undetermined."""
+def _sample(docs: DataFrame, sample_docs: int) -> DataFrame:
+    """At most `sample_docs` documents of each language, by a hash of doc_id."""
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
     # One row per language; a shuffle would bring a common language to one task.
     low = known.select("lang", "doc_id").join(F.broadcast(sizes), "lang").where(has_low_hash("doc_id", sample_docs, F.col("size")))
     chosen = low.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_docs)
-    sample = known.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
+    return known.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
+
+
+def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
+    """Learns from at most `sample_docs` documents of each language, chosen by
+    a hash of doc_id. docs: doc_id, text and lang; null langs are left out.
+    Without any, every text is undetermined."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +142,7 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
                 grams, n = np.unique((before.astype(np.int64) << 8) | data, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n, pa.int64())], names=["lang", "gram", "n"])
 
-    counted = sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = _sample(docs, sample_docs).select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counted.toArrow().to_pandas().sort_values(["lang", "gram"])
     learned = {lang: (rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)) for lang, rows in table.groupby("lang")}
     return ContextTrees(list(learned), list(learned.values()))
@@ -171,3 +180,59 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
     schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     return kept.mapInArrow(predict, schema)
+
+
+def _byte_counts(texts: list[str | None]) -> np.ndarray:
+    return np.array([len((t or "").encode("utf-8", "surrogatepass")) for t in texts])
+
+
+def usual_costs(docs: DataFrame, trees: ContextTrees, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
+    """The median bits per byte of each language's texts in that language.
+
+    docs: doc_id, text and lang of documents that `trees` has not learned
+    from, of which at most `sample_docs` of each language are read. A language
+    without any has an infinite cost.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = shared.value
+        column = {lang: k for k, lang in enumerate(trees.languages)}
+        for batch in batches:
+            rows = [(column[lang], t) for lang, t in zip(*(batch.column(c).to_pylist() for c in ("lang", "text")), strict=True) if t and lang in column]
+            if rows:
+                own, texts = zip(*rows, strict=True)
+                cost = trees.code_lengths(texts)[np.arange(len(own)), own] / _byte_counts(texts)
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(cost)], names=["k", "cost"])
+
+    out = np.full(len(trees.languages), np.inf)
+    if trees.languages:
+        measured = _sample(docs, sample_docs).select("lang", "text").mapInArrow(measure, "k int, cost double")
+        for k, cost in measured.groupBy("k").agg(F.median("cost")).collect():
+            out[k] = cost
+    return out
+
+
+def in_known_language(docs: DataFrame, trees: ContextTrees, usual: np.ndarray) -> DataFrame:
+    """The rows of `docs` whose text is in a language of `trees`.
+
+    Such a text has a letter, and the language that codes it shortest takes
+    not many more bits per byte than are `usual` there. If no language was
+    learned, nothing can be told and all rows stay.
+    """
+    if not trees.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = shared.value
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 500):
+                rows = batch.slice(lo, 500)
+                texts = rows.column("text").to_pylist()
+                bits = trees.code_lengths(texts)
+                most = FOREIGN_RATIO * usual[bits.argmin(axis=1)] * np.maximum(1, _byte_counts(texts)) + FOREIGN_SLACK_BITS
+                real = np.array([bool(t and _LETTER.search(t)) for t in texts])
+                yield rows.filter(pa.array(real & (bits.min(axis=1) <= most)))
+
+    return docs.mapInArrow(known, docs.schema)
