@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from panier.functions.components import connected_components
 from panier.sources.sinks import stage
 
+from .words import mixed, word_hashes
+
 WORDS = 5
 SIMILAR_PERCENT = 80
 # At a similarity of 0.8, 32 bands of 5 registers miss 3 pairs in a million.
@@ -36,57 +38,19 @@ MARGIN = 0.2
 LEADERS = 3
 BUCKET_ROWS = 512
 
-_random = np.random.default_rng(7)
-_BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = _random.integers(0, 1 << 32, (2, REGISTERS), dtype=np.uint32) | np.uint32(1)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spreads every bit of 64-bit integers over all others."""
-    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return x ^ (x >> np.uint64(33))
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the words of a UTF-8 text, A-Z lower-cased."""
-    raw = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[raw], [True]])))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    # A word's hash is a polynomial in its letters. The powers count from the
-    # text's start and are brought back to the word's by the inverse power.
-    powers, inverses = _powers(len(raw))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[_LOWER[raw]] * powers[: len(raw)], dtype=np.uint64)])
-    return _mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
-
-
-_cache: list[np.ndarray] = []
-
-
-def _powers(n: int) -> list[np.ndarray]:
-    if not _cache or len(_cache[0]) < n:
-        size = max(1 << 16, 1 << n.bit_length())
-        inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        _cache[:] = [np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, f)]), dtype=np.uint64) for f in (_BASE, inverse)]
-    return _cache
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 32, (2, REGISTERS), dtype=np.uint32) | np.uint32(1)
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """The sorted hashes of the distinct runs of `words` words. A text with
     fewer words is one shingle, a text without words has none."""
-    w = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+    w = word_hashes((text or "").encode("utf-8", "surrogatepass"), fold_case=True)
     if not len(w):
         return w
     n = min(words, len(w))
     out = np.zeros(len(w) - n + 1, np.uint64)
     for k in range(n):
-        out = _mixed(out + w[k : len(w) - n + 1 + k])
+        out = mixed(out + w[k : len(w) - n + 1 + k])
     return np.unique(out)
 
 

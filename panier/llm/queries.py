@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panier.sources.sinks import scratch_path
 
-from . import archive, attribution, languages, mixing, near_duplicates, nearest, packing, quality, token_files, top_scores
+from . import alignment, archive, attribution, fill_in_middle, languages, mixing, near_duplicates, nearest, packing, quality, repeated_passages, token_files, top_scores
 from .tokens import tokenizer_json
 
 
@@ -84,3 +86,22 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document."""
     asked = table(spark, sf_dir, "documents").select("doc_id", held_out().alias("held_out"), "text")
     return quality.score_quality(asked, quality_model(spark, sf_dir)).drop("text")
+
+
+def unique_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur twice."""
+    kept = repeated_passages.without_repeats(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    pieces = alignment.piece_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return alignment.link_summary(table(spark, sf_dir, "documents"), tokenizer_json(), pieces)
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in the form that teaches a model to fill in a middle."""
+    both = fill_in_middle.restored(fill_in_middle.fill_in_middle(table(spark, sf_dir, "documents")))
+    hashes = (F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+    return both.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)

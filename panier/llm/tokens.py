@@ -28,7 +28,9 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-class _Memo(dict):
+class Memo(dict):
+    """Remembers what `encode` returns for each word, up to MAX_WORDS of them."""
+
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
@@ -65,8 +67,8 @@ class WordEncoder:
         plain = map(chr, [*range(9, 14), *range(32, 127), *range(0xC0, 0x250)])
         if self.by_word:
             self.byte_form = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in plain}
-        self.ids_of = _Memo(self._word_ids).__getitem__
-        self.steps_of = _Memo(self._word_steps).__getitem__
+        self.ids_of = Memo(self._word_ids).__getitem__
+        self.steps_of = Memo(self._word_steps).__getitem__
 
     def _word_ids(self, word: str) -> bytes:
         return np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.byte_form))], "<u4").tobytes()
