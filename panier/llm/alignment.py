@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from panier.sources.sinks import stage
 
 from .repeated_passages import slices
-from .tokens import Memo, encoder
+from .tokens import Memo, WordEncoder
 
 SPACE = "▁"
 _CHUNKS = re.compile(" +[^ ]*")
 SLICE_BYTES = 1 << 20
+# Words that each side remembers, about 250 bytes each.
+MAX_WORDS = 1 << 17
 
 
 def piece_model(path: str) -> bytes:
@@ -53,7 +55,7 @@ class PieceEncoder:
         ]
         keeps_spaces = self.model.normalize(" ａ  b ") == f"{SPACE * 2}ａ{SPACE * 2}b{SPACE}"
         self.by_chunk = keeps_spaces and SPACE in pieces and not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.ids_of = Memo(self._chunk_ids).__getitem__
+        self.ids_of = Memo(self._chunk_ids, MAX_WORDS).__getitem__
 
     def _chunk_ids(self, chunk: str) -> bytes | None:
         # The model adds the first space itself.
@@ -71,13 +73,12 @@ class PieceEncoder:
         return None if None in ids else b"".join(ids)
 
 
-def byte_level_tokens(content: str) -> list[bytes]:
+def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
     """The bytes of every token of a byte-level vocabulary, which writes the
     bytes that Latin-1 can't print as the characters from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = (b for b in range(256) if b not in printable)
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    vocabulary = encoder(content).tokenizer.get_vocab()
     out = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():
         out[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
@@ -88,8 +89,8 @@ class Aligner:
     """Both tokenizers and the bytes of their tokens."""
 
     def __init__(self, tokenizer: str, pieces: bytes):
-        self.a, self.b = encoder(tokenizer), PieceEncoder(pieces)
-        self.a_bytes, self.b_bytes = byte_level_tokens(tokenizer), self.b.token_bytes
+        self.a, self.b = WordEncoder(tokenizer, MAX_WORDS), PieceEncoder(pieces)
+        self.a_bytes, self.b_bytes = byte_level_tokens(self.a.tokenizer.get_vocab()), self.b.token_bytes
         self.a_length, self.b_length = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
 
         # Byte-level tokens give every text back if each single byte is one.

@@ -29,14 +29,14 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class Memo(dict):
-    """Remembers what `encode` returns for each word, up to MAX_WORDS of them."""
+    """Remembers what `encode` returns for each word, up to `size` of them."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, size: int = MAX_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.size = encode, size
 
     def __missing__(self, word):
-        if len(self) >= MAX_WORDS:
+        if len(self) >= self.size:
             self.clear()
         value = self[word] = self.encode(word)
         return value
@@ -52,7 +52,7 @@ class WordEncoder:
     text.
     """
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, memory: int = MAX_WORDS):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         kind = json.loads(content)
@@ -67,8 +67,8 @@ class WordEncoder:
         plain = map(chr, [*range(9, 14), *range(32, 127), *range(0xC0, 0x250)])
         if self.by_word:
             self.byte_form = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in plain}
-        self.ids_of = Memo(self._word_ids).__getitem__
-        self.steps_of = Memo(self._word_steps).__getitem__
+        self.ids_of = Memo(self._word_ids, memory).__getitem__
+        self.steps_of = Memo(self._word_steps, memory).__getitem__
 
     def _word_ids(self, word: str) -> bytes:
         return np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.byte_form))], "<u4").tobytes()

@@ -65,7 +65,7 @@ def pieces():
 def _aligned(docs, pieces):
     tokenizer, model = Tokenizer.from_str(tokenizer_json()), alignment.PieceEncoder(pieces)
     tokenizer.encode_special_tokens = True
-    names = (alignment.byte_level_tokens(tokenizer_json()), model.token_bytes)
+    names = (alignment.byte_level_tokens(tokenizer.get_vocab()), model.token_bytes)
     links, groups = {}, {}
     for doc, text in docs:
         sides = (tokenizer.encode(" " + text, add_special_tokens=False).ids, model.model.encode(text)) if text else ([], [])
