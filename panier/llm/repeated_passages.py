@@ -114,18 +114,19 @@ def _window_rows(texts: DataFrame, words: int) -> DataFrame:
 
 def _ranges(rows: DataFrame) -> DataFrame:
     """One row per text with its ranges of windows; copies of a text count once."""
-    return rows.groupBy("text_id").agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
+    return stage(rows.groupBy("text_id").agg(F.collect_set(F.struct("start", "n")).alias("ranges")), "ranges")
 
 
 def _repeated_windows(texts: DataFrame, words: int) -> DataFrame:
     """(text_id, ranges): all windows of each text that also start elsewhere."""
     parsed = stage(_phrase_rows(texts, words), "phrases")
     index = parsed.groupBy("anchor").agg(F.count("*").alias("places"), F.min("phrase").alias("lo"), F.max("phrase").alias("hi"))
-    shared = index.where("places > 1").select("anchor", (F.col("lo") == F.col("hi")).alias("whole"))
+    # Written first, like windows and ranges below, so that joins can split what many texts hold.
+    shared = stage(index.where("places > 1").select("anchor", (F.col("lo") == F.col("hi")).alias("whole")), "shared-phrases")
     matched = stage(parsed.select("text_id", "start", "n", "anchor").join(shared, "anchor").drop("anchor"), "factors")
     ends = texts.join(_ranges(matched.where("NOT whole")), "text_id")
     windows = stage(_window_rows(ends, words), "boundary-windows")
-    again = windows.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").select("hash")
+    again = stage(windows.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").select("hash"), "shared-windows")
     checked = windows.join(again, "hash").select("text_id", "start", F.lit(1).alias("n"))
     return _ranges(matched.where("whole").select("text_id", "start", "n").unionByName(checked))
 
