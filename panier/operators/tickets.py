@@ -126,7 +126,8 @@ def sales_channel(receipts: DataFrame, stores: DataFrame, rules: Rules = DEFAULT
     return channel_receipts(latest_receipts(receipts), stores, rules).select(CHANNEL_COLUMNS)
 
 
-def _core_activities(activities: DataFrame, rules: Rules) -> DataFrame:
+def core_activities(activities: DataFrame, rules: Rules) -> DataFrame:
+    """Intervals in which a department belongs to a chain's core business."""
     return activities.where(F.col("peripheralActivityFlag") == F.lit(False)).select(
         F.col("chainTypeKey").alias("_chain"),
         F.col("departmentKey").alias("_dept"),
@@ -166,7 +167,7 @@ def core_lines_of(channelled: DataFrame, barcodes: DataFrame, activities: DataFr
     activity chain on its day, with own-brand and food flags. Each matching
     activity interval gives one row, so overlapping intervals repeat a line."""
     lines = normal_lines(channelled, rules)
-    acts = _core_activities(activities, rules)
+    acts = core_activities(activities, rules)
     core = lines.join(
         acts,
         (F.col("activity_chain") == F.col("_chain"))
@@ -203,8 +204,11 @@ def household_lookup(card_households: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("_links"))
 
 
-def ticket_measures(core: DataFrame) -> DataFrame:
-    """Per-ticket sums of revenue, signed units and rewards for four scopes."""
+def ticket_measures(core: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per-ticket sums of revenue, signed units and rewards for four scopes.
+    A line outside a scope adds 0 to it, so a ticket without own-brand lines
+    has 0, not NULL, as its own-brand revenue. The rows also keep the columns
+    named in `carry`, which every line of a ticket must share."""
     amount = F.col("amount")
     qty = F.col("quantity")
     units_all = F.when((amount < 0) & (qty > 0), -qty).otherwise(qty)
@@ -216,8 +220,8 @@ def ticket_measures(core: DataFrame) -> DataFrame:
     }
     aggs = [F.sum(amount).alias("revenue"), F.sum(units_all).alias("units")]
     for name, cond in scopes.items():
-        aggs.append(F.sum(F.when(cond, amount)).alias(f"revenue_{name}"))
-        aggs.append(F.sum(F.when(cond, units_scoped)).alias(f"units_{name}"))
+        aggs.append(F.sum(F.when(cond, amount).otherwise(0)).alias(f"revenue_{name}"))
+        aggs.append(F.sum(F.when(cond, units_scoped).otherwise(0)).alias(f"units_{name}"))
     aggs += [F.sum("reward_now").alias("reward_now"), F.sum("reward_deferred").alias("reward_deferred")]
     keys = [
         F.col("ticket_id"),
@@ -230,21 +234,23 @@ def ticket_measures(core: DataFrame) -> DataFrame:
         F.col("pointOfSaleCode").alias("till"),
         F.substring(F.col("saleTransactionOperationalKey"), 4, 2).alias("till_trx_id"),
     ]
-    return core.groupBy(*keys).agg(*aggs)
+    return core.groupBy(*keys, *carry).agg(*aggs)
 
 
-def attach_households(tickets: DataFrame, card_households: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def attach_households(
+    tickets: DataFrame, card_households: DataFrame, rules: Rules = DEFAULT_RULES, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Adds `household_id` from the card register; a card in two households
     gives two rows, an unknown or absent card gives NULL. Anonymous tickets
     join on a spread key that matches nothing, so they do not pile into the
-    task of the NULL key."""
+    task of the NULL key. Columns named in `carry` are kept beside the facts'."""
     lookup = household_lookup(card_households)
     keyed = tickets.withColumn("_card_key", spread_null_key("card_key", "ticket_id"))
     joined = keyed.join(lookup, F.col("_card_key") == F.col("_card"), "left")
     links = F.coalesce(F.col("_links"), F.lit(1))
     return joined.withColumns(
         {m: (F.col(m) * links).cast("decimal(18,4)") for m in TICKET_MEASURES}
-    ).select(TICKET_COLUMNS)
+    ).select(*TICKET_COLUMNS, *carry)
 
 
 def ticket_facts(
@@ -277,7 +283,7 @@ def peripheral_excluded_revenue(
     activity chain and department: no non-peripheral interval matches."""
     channelled = channel_receipts(latest_receipts(receipts, start, end), stores, rules)
     lines = normal_lines(channelled, rules).select("activity_chain", "department", "day", "amount", "ticket_id", "line_no")
-    acts = _core_activities(activities, rules)
+    acts = core_activities(activities, rules)
     removed = lines.join(
         acts,
         (F.col("activity_chain") == F.col("_chain"))

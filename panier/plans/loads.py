@@ -8,6 +8,7 @@ or a restart after a failure leaves exactly one copy.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,21 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_first, month_last
 from ..operators import cube as cube_ops
+from ..operators import history
 from ..operators import receipts as receipt_ops
 from ..operators import report as report_ops
 from ..operators import tickets as ticket_ops
 from ..operators.cells import CELL_COLUMNS
-from ..sources.schemas import MONTHLY_CELLS, TICKET_FACTS
+from ..sources.schemas import MONTHLY_CELLS, REPORT_RUNS, TICKET_FACTS
 from ..sources.sinks import (
+    append_rows,
+    ensure_table,
     expiry_properties,
     read_properties,
     read_table,
     replace_partitions,
     replace_table,
+    scratch_path,
     stage,
     write_partitioned,
     write_properties,
@@ -34,12 +39,17 @@ from .context import DEFAULT_AS_OF, LoyaltyRun
 from .dimensions import STORE_DIMENSION_SQL
 from .report import monthly_cells_sql
 from .tickets import TICKET_FACTS_SQL
+from .sqltext import d
 from .warehouse import table_path
 
 FACT_CLUSTER = ["channel", "region", "store"]
+# Columns by which single rows of the fact table are searched.
+FACT_LOOKUP = ["household_id", "card_key"]
 # Default lower ingestion bound of the merge job: receipts that arrived after
 # it are merged into a table holding everything that arrived before.
 DEFAULT_MERGE_SINCE = datetime(2025, 12, 15, tzinfo=timezone.utc)
+# Default reporting dates of the run history.
+DEFAULT_RUNS = (add_months(DEFAULT_AS_OF, -2), add_months(DEFAULT_AS_OF, -1), DEFAULT_AS_OF)
 
 
 def sales_day_span(run: LoyaltyRun) -> tuple[date, date]:
@@ -53,7 +63,7 @@ def load_tickets(run: LoyaltyRun, target: str, start: date, end: date) -> DataFr
     at `target`, replacing those days only, and returns the loaded days."""
     facts = run.ticket_facts(start, end)
     scope = F.col("day").between(F.lit(start), F.lit(end))
-    return replace_partitions(facts, target, TICKET_FACTS, "day", scope, FACT_CLUSTER)
+    return replace_partitions(facts, target, TICKET_FACTS, "day", scope, FACT_CLUSTER, FACT_LOOKUP)
 
 
 def merge_tickets(run: LoyaltyRun, target: str, since: datetime, until: datetime) -> DataFrame:
@@ -90,7 +100,8 @@ def merge_tickets(run: LoyaltyRun, target: str, since: datetime, until: datetime
     if days:
         scope = F.col("day").isin(sorted(days))
         kept = current.where(scope).join(changed, "ticket_id", "left_anti")
-        replace_partitions(kept.unionByName(new_facts.select(kept.columns)), target, TICKET_FACTS, "day", scope, FACT_CLUSTER)
+        rows = kept.unionByName(new_facts.select(kept.columns))
+        replace_partitions(rows, target, TICKET_FACTS, "day", scope, FACT_CLUSTER, FACT_LOOKUP)
     write_properties(spark, target, {"ingested_until": until.isoformat()})
     return read_table(spark, target, TICKET_FACTS)
 
@@ -105,6 +116,33 @@ def refresh_cell_months(run: LoyaltyRun, target: str, months: list[date]) -> Dat
     return replace_partitions(cells, target, MONTHLY_CELLS, "month", scope, FACT_CLUSTER)
 
 
+def append_report_runs(run: LoyaltyRun, target: str, runs: Iterable[date]) -> DataFrame:
+    """Adds the monthly figures of the given reporting dates to the history
+    table at `target`, which is created if missing, and returns the history.
+
+    Each figure comes with its revenue change since the latest earlier run.
+    Dates that the history holds already add nothing. All new rows are written
+    as one file, which appears whole or not at all; the others stay as they
+    are. The table has no expiry.
+    """
+    spark = run.spark
+    ensure_table(spark, target, REPORT_RUNS)
+    past = read_table(spark, target, REPORT_RUNS)
+    known = {r[0] for r in past.select("run_date").distinct().collect()}
+    missing = sorted(set(runs) - known)
+    if missing:
+        dims = run.stores, run.table("barcodes"), run.table("peripheral_activities"), run.card_households
+        new = stage(history.sales_by_run(run.table("sale_receipts"), *dims, missing, run.rules), "report-runs")
+        dates = sorted(known | {r[0] for r in new.select("run_date").distinct().collect()})
+        steps = spark.createDataFrame(list(zip(dates[1:], dates)), "run_date date, earlier date")
+        figures = ["run_date", "month", "channel", "revenue"]
+        before = past.select(figures).unionByName(new.select(figures)).toDF("earlier", "month", "channel", "revenue_before")
+        compared = new.join(steps, "run_date", "left").join(before, ["earlier", "month", "channel"], "left")
+        rows = compared.withColumn("revenue_change", F.col("revenue") - F.col("revenue_before"))
+        append_rows(rows.coalesce(1), target, REPORT_RUNS)
+    return read_table(spark, target, REPORT_RUNS)
+
+
 # ---------------------------------------------------------------------------
 # Jobs taking (spark, tables_dir).
 
@@ -130,11 +168,18 @@ def ticket_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial = ticket_ops.ticket_facts(
         before, run.stores, run.table("barcodes"), run.table("peripheral_activities"), run.card_households
     )
-    write_partitioned(initial.select([f.name for f in TICKET_FACTS.fields]), target, ["day"], FACT_CLUSTER)
+    write_partitioned(initial.select([f.name for f in TICKET_FACTS.fields]), target, ["day"], FACT_CLUSTER, FACT_LOOKUP)
     write_properties(spark, target, {"ingested_until": since.isoformat()})
     return merge_tickets(run, target, since, until).select(ticket_ops.TICKET_COLUMNS)
 
 
+def report_run_history(spark: SparkSession, tables_dir: str, runs: Iterable[date] = DEFAULT_RUNS, target: str | None = None) -> DataFrame:
+    """Records what each reporting date knew of every month's sales, which
+    shows how late and corrected receipts restate earlier months. Without a
+    `target`, a new history begins."""
+    return append_report_runs(LoyaltyRun(spark, tables_dir), target or scratch_path(spark, "report-run-history"), runs)
+
+
 def incremental_cells_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the cells table, then recomputes the last three months up to
     the reporting date and replaces only those months."""
@@ -146,9 +191,9 @@ def incremental_cells_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return refresh_cell_months(run, target, months).select(CELL_COLUMNS)
 
 
-def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the six dimension tables of the shared layer (under the
-    warehouse's `shared_layer` folder), each stamped to expire, and returns
+def refresh_dimensions(spark: SparkSession, tables_dir: str, folder: str = "shared_layer") -> DataFrame:
+    """Rebuilds the six dimension tables of the shared layer (under the given
+    folder of the warehouse), each stamped to expire, and returns
     one row per table with its row count and location."""
     run = LoyaltyRun(spark, tables_dir)
     ttl = run.rules.table_ttl_days
@@ -162,7 +207,7 @@ def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     summary = []
     for name, (df, parts) in tables.items():
-        path = table_path(spark, f"shared_layer/{name}")
+        path = table_path(spark, f"{folder}/{name}")
         written = replace_table(df, path, ttl, parts)
         summary.append((name, path, written.count(), expiry_properties(ttl)["expires_at"]))
     return spark.createDataFrame(summary, "table string, path string, rows bigint, expires_at string")
@@ -209,6 +254,23 @@ INCREMENTAL_CELLS_REFRESH_SQL = monthly_cells_sql([(m, month_last(m)) for m in R
 LOAD_TICKET_FACTS_SQL = TICKET_FACTS_SQL
 TICKET_FACTS_UPSERT_SQL = TICKET_FACTS_SQL
 
+def _run_sql(run: date) -> str:
+    """The ticket facts of one reporting date, summed by month and channel."""
+    known = f"(SELECT * FROM sale_receipts WHERE CAST(ingestedAt AT TIME ZONE 'UTC' AS DATE) <= {d(run)})"
+    return f"""
+SELECT {d(run)} AS run_date, CAST(date_trunc('month', day) AS DATE) AS month, channel, count(DISTINCT ticket_id) AS tickets,
+  count(DISTINCT household_id) AS households, CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,4)) AS revenue
+FROM ({TICKET_FACTS_SQL.replace("FROM sale_receipts", f"FROM {known}")})
+WHERE day <= {d(run)} AND channel <> '6- AUTRES' GROUP BY ALL"""
+
+
+REPORT_RUN_HISTORY_SQL = f"""
+WITH runs AS ({" UNION ALL ".join(map(_run_sql, DEFAULT_RUNS))}),
+steps AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS earlier FROM (SELECT DISTINCT run_date FROM runs))
+SELECT r.*, CAST(r.revenue - b.revenue AS DECIMAL(28,4)) AS revenue_change
+FROM runs r JOIN steps USING (run_date) LEFT JOIN runs b ON b.run_date = earlier AND b.month = r.month AND b.channel = r.channel
+"""
+
 RECEIPT_VALIDATION_SQL = f"""
 WITH stores AS ({STORE_DIMENSION_SQL}),
 r AS (SELECT DISTINCT ON (saleTransactionKey, ingestedAt) * FROM sale_receipts),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.rules import DEFAULT_RULES
 from ..operators import receipts as receipt_ops
+from ..operators import reconciliation
 from ..operators import tickets as ticket_ops
 from .context import LoyaltyRun
 from .dimensions import CARD_HOUSEHOLDS_SQL, STORE_DIMENSION_SQL
@@ -65,6 +66,15 @@ def unknown_references_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ticket_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered receipt line by sale day: loaded, left out and why, or
+    counted more than once."""
+    run = LoyaltyRun(spark, tables_dir)
+    return reconciliation.ticket_load_reconciliation(
+        run.table("sale_receipts"), run.stores, run.table("peripheral_activities"), run.card_households
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL.
 
@@ -158,12 +168,12 @@ SELECT ticket_id, day, h.household_id, loyaltyCardKey AS card_key, channel, stor
   pointOfSaleCode AS till, substring(saleTransactionOperationalKey, 4, 2) AS till_trx_id,
   {_dec('sum(amount)')} AS revenue,
   {_dec(f'sum({_units_all})')} AS units,
-  {_dec('sum(CASE WHEN is_own THEN amount END)')} AS revenue_own,
-  {_dec(f'sum(CASE WHEN is_own THEN {_units_scoped} END)')} AS units_own,
-  {_dec('sum(CASE WHEN is_food THEN amount END)')} AS revenue_food,
-  {_dec(f'sum(CASE WHEN is_food THEN {_units_scoped} END)')} AS units_food,
-  {_dec('sum(CASE WHEN is_own AND is_food THEN amount END)')} AS revenue_food_own,
-  {_dec(f'sum(CASE WHEN is_own AND is_food THEN {_units_scoped} END)')} AS units_food_own,
+  {_dec('sum(CASE WHEN is_own THEN amount ELSE 0 END)')} AS revenue_own,
+  {_dec(f'sum(CASE WHEN is_own THEN {_units_scoped} ELSE 0 END)')} AS units_own,
+  {_dec('sum(CASE WHEN is_food THEN amount ELSE 0 END)')} AS revenue_food,
+  {_dec(f'sum(CASE WHEN is_food THEN {_units_scoped} ELSE 0 END)')} AS units_food,
+  {_dec('sum(CASE WHEN is_own AND is_food THEN amount ELSE 0 END)')} AS revenue_food_own,
+  {_dec(f'sum(CASE WHEN is_own AND is_food THEN {_units_scoped} ELSE 0 END)')} AS units_food_own,
   {_dec('sum(reward_now)')} AS reward_now,
   {_dec('sum(reward_deferred)')} AS reward_deferred
 FROM l LEFT JOIN card_hh h ON l.loyaltyCardKey = h.card_key
@@ -182,6 +192,44 @@ WHERE line_type = 'N' AND NOT EXISTS (
 GROUP BY 1, 2, 3
 """
 
+# Numbers the copies of each receipt version, then counts what the joins of the
+# ticket facts make of every line.
+TICKET_LOAD_RECONCILIATION_SQL = f"""
+WITH stores AS ({STORE_DIMENSION_SQL}),
+card_hh AS ({CARD_HOUSEHOLDS_SQL}),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY saleTransactionKey, ingestedAt) AS copy,
+    max(ingestedAt) OVER (PARTITION BY saleTransactionKey) AS newest,
+    CASE WHEN (pointOfSaleCode = '99' OR (pointOfSaleCode = '95' AND deliveryChainTypeKey = 'SUP')
+               OR (pointOfSaleCode = '1' AND (recordSource = 'VJ' OR deliveryChainTypeKey = 'ECM')))
+              AND recordSource IN ('VJ', 'TRD') THEN 'SUP' ELSE deliveryChainTypeKey END AS chain
+  FROM sale_receipts
+),
+lines AS (SELECT n.* EXCLUDE (saleTransactionLineList), unnest(saleTransactionLineList) AS line FROM numbered n),
+counted AS (
+  SELECT creationDate AS day, copy, ingestedAt = newest AS latest, struct_extract(line, 'saleTransactionLineTypeCode') AS type,
+    struct_extract(line, 'saleAmountWithTax') AS amount,
+    (SELECT count(*) FROM stores s WHERE s.gln = deliveryPlaceFunctionGlnKey) AS n_stores,
+    (SELECT count(*) FROM peripheral_activities a WHERE a.chainTypeKey = chain AND a.departmentKey = struct_extract(line, 'departmentKey')
+       AND creationDate BETWEEN a.beginDate AND a.endDate AND a.peripheralActivityFlag = false) AS n_activities,
+    greatest(1, (SELECT count(*) FROM card_hh c WHERE c.card_key = loyaltyCardKey)) AS n_links
+  FROM lines
+),
+judged AS (
+  SELECT *, CASE WHEN copy > 1 THEN 'replay' WHEN NOT latest THEN 'superseded' WHEN n_stores = 0 THEN 'unknown_store'
+    WHEN type IS DISTINCT FROM 'N' THEN 'other_type' WHEN n_activities = 0 THEN 'no_core_activity' ELSE 'loaded' END AS outcome
+  FROM counted
+),
+parts AS (
+  SELECT day, outcome, 1 AS n, amount FROM judged
+  UNION ALL
+  SELECT day, 'repeated', n_stores * n_activities * n_links - 1, amount FROM judged
+  WHERE outcome = 'loaded' AND n_stores * n_activities * n_links > 1
+)
+SELECT day, outcome, CAST(sum(n) AS BIGINT) AS lines, CAST(coalesce(sum(n * amount), 0) AS DECIMAL(28,4)) AS amount
+FROM parts GROUP BY 1, 2
+"""
+
 RECEIPT_LINES_FLAT_SQL = f"""
 WITH latest AS ({LATEST_RECEIPTS_SQL}),
 x AS (SELECT latest.*, generate_subscripts(saleTransactionLineList, 1) AS pos FROM latest)

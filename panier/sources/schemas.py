@@ -222,3 +222,16 @@ MONTHLY_CELLS = _fields(
     ]
     + [("month", DateType())]
 )
+
+# One row per reporting run, month and channel; rows are only ever added.
+REPORT_RUNS = _fields(
+    [
+        ("run_date", DateType()),
+        ("month", DateType()),
+        ("channel", StringType()),
+        ("tickets", LongType()),
+        ("households", LongType()),
+        ("revenue", TOTAL),
+        ("revenue_change", TOTAL),
+    ]
+)

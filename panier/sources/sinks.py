@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,10 +115,24 @@ def write_clustered(df: DataFrame, by: list[str] | None, keys: list[str]) -> Dat
     return df.repartitionByRange(*cols, F.xxhash64(*df.columns)).sortWithinPartitions(*cols)
 
 
-def write_partitioned(df: DataFrame, target: str, by: list[str], cluster_by: list[str] | None = None) -> None:
+def lookup_options(columns: Sequence[str]) -> dict[str, str]:
+    """Write options that give each column a Bloom filter in every row group,
+    so that a search for single values skips most of a table. Each filter is
+    as large as its values need, from 2 KB up to 1 MB."""
+    if not columns:
+        return {}
+    sizes = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "10"}
+    return sizes | {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+
+
+def write_partitioned(
+    df: DataFrame, target: str, by: list[str], cluster_by: list[str] | None = None, lookup_by: Sequence[str] = ()
+) -> None:
     """Replaces the table at `target` with `df`, partitioned by the given
-    columns. Few tasks share a partition, so it gets few files."""
-    write_clustered(df, by, cluster_by or []).write.mode("overwrite").partitionBy(*by).parquet(target)
+    columns. Few tasks share a partition, so it gets few files. The columns of
+    `lookup_by` get Bloom filters."""
+    out = write_clustered(df, by, cluster_by or [])
+    out.write.mode("overwrite").options(**lookup_options(lookup_by)).partitionBy(*by).parquet(target)
 
 
 def replace_table(
@@ -183,6 +198,7 @@ def replace_partitions(
     partition_col: str,
     scope: Column,
     cluster_by: list[str] | None = None,
+    lookup_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replaces the partitions of `target` whose value satisfies `scope`
     with the rows of `df`, leaving every other partition as it was, and
@@ -191,7 +207,8 @@ def replace_partitions(
     `df` is first staged in the workspace, so it may read `target` itself.
     Partitions that receive rows are replaced by dynamic overwrite; existing
     partitions in scope that receive none are overwritten with an empty file.
-    Rerunning with the same rows leaves the same table.
+    Rerunning with the same rows leaves the same table. The columns of
+    `lookup_by` get Bloom filters.
     """
     spark = df.sparkSession
     ensure_table(spark, target, schema, [partition_col])
@@ -205,6 +222,7 @@ def replace_partitions(
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**lookup_options(lookup_by))
         .partitionBy(partition_col)
         .parquet(target)
     )

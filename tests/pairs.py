@@ -11,6 +11,8 @@ from panier.plans import report as rep
 from panier.plans import tickets as tix
 
 PAIRS = {
+    "report_run_history": (loads.report_run_history, loads.REPORT_RUN_HISTORY_SQL),
+    "ticket_load_reconciliation": (tix.ticket_load_reconciliation, tix.TICKET_LOAD_RECONCILIATION_SQL),
     "receipt_product_sets": (baskets.receipt_product_sets, baskets.RECEIPT_PRODUCT_SETS_SQL),
     "product_affinity": (baskets.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
     "channel_migration": (comparisons.channel_migration, comparisons.CHANNEL_MIGRATION_SQL),

@@ -61,7 +61,11 @@ def test_units_sign_by_scope(spark):
     assert out["units_own"] == Decimal("1")  # 2 - 1 + 0 + 0
     assert out["revenue"] == Decimal("9")
     assert out["revenue_own"] == Decimal("9")
-    assert out["revenue_food"] is None
+    # No line is food, and lines outside a scope add 0 to it.
+    assert out["revenue_food"] == 0 and out["units_food"] == 0 and out["revenue_food_own"] == 0
+    # The only own-brand line has no amount, so there is nothing to sum.
+    unknown = ticket_measures(spark.createDataFrame([("U", *rows[0][1:9], None, Decimal("1"), None, None, True, False)], schema)).first()
+    assert unknown["revenue_own"] is None and unknown["revenue_food"] == 0
     assert out["till_trx_id"] == "12"
 
 
