@@ -28,7 +28,7 @@ from .tokens import Memo, WordEncoder
 
 SPACE = "▁"
 _CHUNKS = re.compile(" +[^ ]*")
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Words that each side remembers, about 250 bytes each.
 MAX_WORDS = 1 << 17
 
@@ -131,6 +131,26 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([in_b, in_a[in_a["begin"] < in_a["start"]]])[["doc", "token_a", "token_b", "end_a", "end_b"]]
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], both: Aligner) -> Iterator[pa.RecordBatch]:
+    """What `align` returns, for batches of doc_id and text."""
+    for batch in batches:
+        for rows in slices(batch, size=SLICE_BYTES):
+            a_ids, b_ids = zip(*map(both.encode, rows.column("text").to_pylist()), strict=True)
+            a, b = _side(a_ids, both.a_length), _side(b_ids, both.b_length)
+            pairs = overlaps(a, b)
+            linked = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("end_a")
+            last_a, last_b, doc = (linked[c].to_numpy(np.int64) for c in ("token_a", "token_b", "doc"))
+            ends = np.searchsorted(doc, np.arange(1, len(a_ids)))
+            sizes = (np.split(np.diff(x, prepend=-1), ends) for x in (last_a, last_b))
+            lists = [pa.array([x.astype("<u4").tobytes() for x in side], pa.binary()) for side in (a_ids, b_ids, *sizes)]
+            shared = pa.array(np.bincount(pairs["doc"], minlength=len(a_ids)), pa.int64())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists, shared], names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "n_overlaps"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"))
+
+
 def align(docs: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
     """Both sides' tokens of every whole text of `docs`, in groups.
 
@@ -141,65 +161,61 @@ def align(docs: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
 
     Returns one row per document: doc_id; `a_ids` and `b_ids`, all tokens in
     order; `a_sizes` and `b_sizes`, the number of tokens of each side in every
-    group; and n_overlaps, the pairs of tokens that share a byte. A group is
-    the shortest run of tokens that both sides end at the same byte. Texts that
-    are null or empty, or that a side can't give back byte by byte, have empty
-    lists. Repeated rows are kept; other columns are ignored.
+    group; and n_overlaps, the pairs of tokens that share a byte. The lists are
+    little-endian unsigned 32-bit integers. A group is the shortest run of
+    tokens that both sides end at the same byte. Texts that are null or empty,
+    or that a side can't give back byte by byte, have empty lists. Repeated
+    rows are kept; other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(tokenizer, pieces)
-        for batch in batches:
-            for rows in slices(batch, size=SLICE_BYTES):
-                a_ids, b_ids = zip(*map(both.encode, rows.column("text").to_pylist()), strict=True)
-                a, b = _side(a_ids, both.a_length), _side(b_ids, both.b_length)
-                pairs = overlaps(a, b)
-                linked = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("end_a")
-                last_a, last_b, doc = (linked[c].to_numpy(np.int64) for c in ("token_a", "token_b", "doc"))
-                ends = np.searchsorted(doc, np.arange(len(a_ids) + 1))
-                lists = [_lists(a_ids), _lists(b_ids), *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.diff(x, prepend=-1), pa.int32())) for x in (last_a, last_b))]
-                shared = pa.array(np.bincount(pairs["doc"], minlength=len(a_ids)), pa.int64())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists, shared], names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "n_overlaps"])
+        yield from _aligned(batches, aligner(tokenizer, pieces))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, n_overlaps long"
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, schema)
+    schema = f"doc_id {kind}, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary, n_overlaps long"
+    return _texts(docs).mapInArrow(encode, schema)
 
 
-def _lists(ids: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+def _numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """The lists of all rows in a row."""
+    return np.frombuffer(b"".join(batch.column(column).to_pylist()), "<u4").astype(np.int64)
 
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The linked ids: in every group, the last token of each side."""
     sides = []
     for side in "ab":
-        sizes = batch.column(f"{side}_sizes").flatten().to_numpy()
-        sides.append(batch.column(f"{side}_ids").flatten().to_numpy()[np.cumsum(sizes, dtype=np.int64) - 1])
+        sides.append(_numbers(batch, f"{side}_ids")[np.cumsum(_numbers(batch, f"{side}_sizes")) - 1])
     return sides[0], sides[1]
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a.astype(np.int64) << 32) | b
+    return (a << 32) | b
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(a_id, b_id, n): how many links of all documents hold each pair."""
+def link_counts(linked: DataFrame) -> DataFrame:
+    """(a_id, b_id, n): how often each pair is linked in all documents.
+
+    linked: `links`, each document's pairs as 64-bit integers, A's id first.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(_pair(*_links(batch)), return_counts=True)
+            pairs, n = np.unique(np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i8"), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n, pa.int64())], names=["a_id", "b_id", "n"])
 
-    parts = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "a_id int, b_id int, n long")
+    parts = linked.select("links").mapInArrow(count, "a_id int, b_id int, n long")
     return parts.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
 
 
+def _lengths(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return np.array([len(x.as_buffer()) // 4 for x in batch.column(column)], np.int64)
+
+
 def _group_texts(batch: pa.RecordBatch, names: list[list[bytes]]) -> Iterator[bytes]:
     """Each row's groups as text: `a1,a2|b1;a3|b2,b3`. names: every side's ids
     followed by the mark inside and at the end of its part of a group, in turn."""
-    sizes = [batch.column(f"{s}_sizes").flatten().to_numpy().astype(np.int64) for s in "ab"]
-    ids = [batch.column(f"{s}_ids").flatten().to_numpy().astype(np.int64) for s in "ab"]
+    sizes, ids = ([_numbers(batch, f"{s}_{kind}") for s in "ab"] for kind in ("sizes", "ids"))
     before_a = np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0])
     before_b = np.repeat(np.cumsum(sizes[0]), sizes[1])
     codes = np.empty(len(ids[0]) + len(ids[1]), np.int64)
@@ -208,7 +224,7 @@ def _group_texts(batch: pa.RecordBatch, names: list[list[bytes]]) -> Iterator[by
         last[np.cumsum(n) - 1] = 1
         codes[np.arange(len(own)) + other] = shift + 2 * own + last
     table = names[0] + names[1]
-    ends = sum(np.cumsum([0, *(len(x) if x.is_valid else 0 for x in batch.column(f"{s}_ids"))]) for s in "ab").tolist()
+    ends = np.cumsum([0, *(_lengths(batch, "a_ids") + _lengths(batch, "b_ids"))]).tolist()
     for lo, hi in zip(ends[:-1], ends[1:], strict=True):
         yield b"".join(map(table.__getitem__, codes[lo:hi].tolist()))[:-1]
 
@@ -227,31 +243,42 @@ def link_summary(docs: DataFrame, tokenizer: str, pieces: bytes) -> DataFrame:
     and the pairs that reach all tasks are limited by the vocabularies,
     however many documents there are.
     """
-    spark = docs.sparkSession
-    aligned = stage(align(docs, tokenizer, pieces), "aligned")
-    counts = link_counts(aligned).toArrow()
-    pairs, n = _pair(*(counts.column(c).to_numpy() for c in ("a_id", "b_id"))), counts.column("n").to_numpy()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    own = f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, n_overlaps long"
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = aligner(tokenizer, pieces)
+        names = [[b"%d%s" % (k, mark) for k in range(len(side)) for mark in marks] for side, marks in ((both.a_bytes, (b",", b"|")), (both.b_bytes, (b",", b";")))]
+        for rows in _aligned(batches, both):
+            sizes = [_lengths(rows, c) for c in ("a_ids", "b_ids", "a_sizes")]
+            texts = [hashlib.sha256(t).hexdigest() if t else "" for t in _group_texts(rows, names)]
+            links = [x.tobytes() for x in np.split(_pair(*_links(rows)), np.cumsum(sizes[2])[:-1])]
+            columns = [*map(pa.array, sizes), pa.array(texts, pa.string()), rows.column("n_overlaps"), pa.array(links, pa.binary())]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_overlaps", "links"])
+
+    # Only the links wait for the counts of all documents, so tasks never hold
+    # many documents' tokens.
+    linked = stage(_texts(docs).mapInArrow(describe, f"{own}, links binary"), "linked")
+    counts = link_counts(linked).toArrow()
+    pairs, n = _pair(*(counts.column(c).to_numpy().astype(np.int64) for c in ("a_id", "b_id"))), counts.column("n").to_numpy()
     order = np.argsort(pairs)
     best = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(best, pairs & 0xFFFFFFFF, n)
-    shared = spark.sparkContext.broadcast((pairs[order], n[order], best))
+    shared = docs.sparkSession.sparkContext.broadcast((pairs[order], n[order], best))
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (pairs, n, best), both = shared.value, aligner(tokenizer, pieces)
-        names = [[b"%d%s" % (k, mark) for k in range(len(side)) for mark in marks] for side, marks in ((both.a_bytes, (b",", b"|")), (both.b_bytes, (b",", b";")))]
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, n, best = shared.value
         for batch in batches:
             for lo in range(0, batch.num_rows, 1000):
                 rows = batch.slice(lo, 1000)
-                a, b = _links(rows)
-                count = n[np.searchsorted(pairs, _pair(a, b))]
-                sizes = [np.array([len(x) for x in rows.column(c)], np.int64) for c in ("a_ids", "b_ids", "a_sizes")]
-                doc = np.repeat(np.arange(rows.num_rows), sizes[2])
+                links = np.frombuffer(b"".join(rows.column("links").to_pylist()), "<i8")
+                count = n[np.searchsorted(pairs, links)]
+                doc = np.repeat(np.arange(rows.num_rows), rows.column("n_groups").to_numpy())
                 n_best, total = np.zeros((2, rows.num_rows), np.int64)
-                np.add.at(n_best, doc, count == best[b])
+                np.add.at(n_best, doc, count == best[links & 0xFFFFFFFF])
                 np.add.at(total, doc, count)
-                texts = [hashlib.sha256(t).hexdigest() if t else "" for t in _group_texts(rows, names)]
-                columns = [*map(pa.array, (*sizes, sizes[2], n_best, total)), pa.array(texts, pa.string()), rows.column("n_overlaps")]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"])
+                own = [rows.column(k) for k in range(rows.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(n_best), pa.array(total)], names=[*rows.schema.names[:-1], "n_best", "count_sum"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(summarise, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, n_overlaps long")
+    compared = linked.mapInArrow(compare, f"{own}, n_best long, count_sum long")
+    return compared.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256", "n_overlaps")

@@ -100,7 +100,8 @@ def test_overlaps_match_all_pairs(spark, pieces):
     rows = alignment.align(spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string"), tokenizer_json(), pieces).collect()
     both = alignment.Aligner(tokenizer_json(), pieces)
     for r in rows:
-        a, b = ([(e - n, e) for n, e in zip(x, np.cumsum(x), strict=True)] for x in (both.a_length[r["a_ids"]], both.b_length[r["b_ids"]]))
+        sizes = (n[np.frombuffer(r[ids], "<u4")] for n, ids in ((both.a_length, "a_ids"), (both.b_length, "b_ids")))
+        a, b = ([(e - n, e) for n, e in zip(x, np.cumsum(x), strict=True)] for x in sizes)
         assert r["n_overlaps"] == sum(x < v and u < y for x, y in a for u, v in b)
 
 
