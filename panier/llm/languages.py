@@ -9,7 +9,6 @@ language that codes it shortest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -32,11 +31,15 @@ EVIDENCE_BYTES = 64
 FOREIGN_RATIO = 2.5
 FOREIGN_SLACK_BITS = 512
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether the text has a letter of any script; `½` and `²` are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def byte_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes with A-Z lower-cased, each byte's three predecessors
     as one number, and the texts' starts. Every text follows three zeros."""
@@ -166,7 +169,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             for lo in range(0, batch.num_rows, 500):
                 rows = batch.slice(lo, 500)
                 texts = rows.column("text").to_pylist()
-                real = np.array([bool(t and trees.languages and _LETTER.search(t)) for t in texts])
+                real = np.array([bool(trees.languages) and has_letter(t) for t in texts])
                 if not real.any():
                     yield labelled(rows, [UNDETERMINED] * len(texts), np.zeros(len(texts)))
                     continue
@@ -232,7 +235,7 @@ def in_known_language(docs: DataFrame, trees: ContextTrees, usual: np.ndarray) -
                 texts = rows.column("text").to_pylist()
                 bits = trees.code_lengths(texts)
                 most = FOREIGN_RATIO * usual[bits.argmin(axis=1)] * np.maximum(1, _byte_counts(texts)) + FOREIGN_SLACK_BITS
-                real = np.array([bool(t and _LETTER.search(t)) for t in texts])
+                real = np.array([has_letter(t) for t in texts])
                 yield rows.filter(pa.array(real & (bits.min(axis=1) <= most)))
 
     return docs.mapInArrow(known, docs.schema)
