@@ -84,13 +84,13 @@ def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _queues(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _queues(docs: DataFrame, tokenizer: str, end_id: int, special_tokens: bool) -> DataFrame:
     """Each document's ids and its place among its source's documents of the
     same task."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(tokenizer)
+        coder = encoder(tokenizer, special_tokens)
         small = np.uint16 if coder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         part, at = TaskContext.get().partitionId(), {}
         for batch in batches:
@@ -118,6 +118,7 @@ def pack(
     weights: Mapping[str | None, float] | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
     window_tokens: int = WINDOW_TOKENS,
+    special_tokens: bool = False,
 ) -> DataFrame:
     """Packs all `docs` (doc_id, source, text) into sequences.
 
@@ -125,7 +126,8 @@ def pack(
     document. weights: target share of each source, 1 where one is missing;
     by default every source weighs what it holds, so all queues drain
     together. The mixture is a short list: one number per source is kept in
-    every task.
+    every task. special_tokens: whether their strings within texts become
+    special tokens, as the tokenizer reads them by default, or stay text.
 
     Returns a row per piece of a document: `start` and `length` in its ids,
     `sequence_id`, `offset` there, and `ids` as little-endian unsigned 32-bit
@@ -135,7 +137,7 @@ def pack(
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be above 0")
-    queued = stage(_queues(docs, tokenizer, end_id), "queues")
+    queued = stage(_queues(docs, tokenizer, end_id, special_tokens), "queues")
     parts = queued.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = stage(parts.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))), "queue-parts")

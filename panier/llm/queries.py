@@ -19,14 +19,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    pieces = packing.pack(table(spark, sf_dir, "documents"), tokenizer_json(), end_id=1)
+    pieces = packing.pack(table(spark, sf_dir, "documents"), tokenizer_json(), end_id=1, special_tokens=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Positions, lengths and checksums of all documents, read from token files."""
     path = scratch_path(spark, "tokens")
-    token_files.write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_json(), end_id=0, metadata=("source", "lang"))
+    token_files.write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_json(), end_id=0, metadata=("source", "lang"), special_tokens=True)
     return token_files.with_checksums(token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "tokens"))
 
 

@@ -26,11 +26,15 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, metadata: tuple[str, ...] = ()) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, metadata: tuple[str, ...] = (), special_tokens: bool = False
+) -> None:
     """Encodes every whole text of `docs` and writes the files to `path`.
 
     tokenizer: content of a `tokenizers` file. end_id: appended to every
     document. metadata: further columns of `docs` to keep beside the ids.
+    special_tokens: whether their strings within texts become special tokens,
+    as the tokenizer reads them by default, or stay text.
     Null or empty text gives the end id alone. Null ids come first; rows that
     share an id stand next to each other, ordered by text.
     """
@@ -44,7 +48,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, part, at = encoder(tokenizer).ids, TaskContext.get().partitionId(), 0
+        ids, part, at = encoder(tokenizer, special_tokens).ids, TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in _slices(batch):
                 encoded = [ids(text) + end for text in rows.column("text").to_pylist()]

@@ -49,13 +49,16 @@ class WordEncoder:
     a text's ids are its words' ids in a row. Texts with characters for which
     the fast split here might differ, and vocabularies of another kind, go
     through the tokenizer as a whole. Strings of special tokens are ordinary
-    text.
+    text, unless `special_tokens` asks for these tokens, as the tokenizer
+    itself does by default.
     """
 
-    def __init__(self, content: str, memory: int = MAX_WORDS):
+    def __init__(self, content: str, memory: int = MAX_WORDS, special_tokens: bool = False):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
         kind = json.loads(content)
+        # Strings that are a token of their own wherever they occur.
+        self.whole = [t["content"] for t in kind.get("added_tokens") or [] if special_tokens or not t["special"]]
         split = kind.get("pre_tokenizer") or {}
         self.by_word = (
             split.get("type") == "ByteLevel"
@@ -77,11 +80,14 @@ class WordEncoder:
         starts = [s for s, _ in self.tokenizer.encode(word, add_special_tokens=False).offsets]
         return np.diff(np.array([*starts, len(word)], "<i4")).tobytes()
 
+    def _is_plain(self, text: str) -> bool:
+        return self.by_word and not _OTHER.search(text) and not any(t in text for t in self.whole)
+
     def ids(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if self.by_word and not _OTHER.search(text):
+        if self._is_plain(text):
             return b"".join(map(self.ids_of, _WORDS.findall(text)))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -89,13 +95,13 @@ class WordEncoder:
         """For each token of the text, the position of the character it starts in."""
         if not text:
             return np.zeros(0, np.int64)
-        if self.by_word and not _OTHER.search(text):
+        if self._is_plain(text):
             steps = np.frombuffer(b"".join(map(self.steps_of, _WORDS.findall(text))), "<i4").astype(np.int64)
             return np.cumsum(steps) - steps
         return np.array([s for s, _ in self.tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
 
 
 @lru_cache(maxsize=2)
-def encoder(content: str) -> WordEncoder:
+def encoder(content: str, special_tokens: bool = False) -> WordEncoder:
     """One encoder per Python worker, which keeps its words across tasks."""
-    return WordEncoder(content)
+    return WordEncoder(content, special_tokens=special_tokens)
