@@ -99,8 +99,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with every document as often as the mix takes it. Rows that
-    share a doc_id get the copies of one of them."""
-    copies = mix(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.select("doc_id", F.struct("*").alias("doc")).join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]))
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+    """`docs` with every document as often as the mix takes it. Every row is a
+    document of its own, also where rows share a doc_id or have none."""
+    rows = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "mix-rows")
+    # Equal rows alone are told apart by their place.
+    key = F.struct("doc.doc_id", F.xxhash64("doc.text").alias("hash"), "row").alias("doc_id")
+    copies = mix(rows.select(key, "doc.source", "doc.text"), **options).where("copies > 0").select(F.col("doc_id.row").alias("row"), "copies")
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

@@ -114,6 +114,16 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_mixed_alone(spark):
+    rows = [((None, 1, k)[k % 3], f"s{k % 2}", " ".join(["w"] * (k % 40 + 1))) for k in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    words = lambda df: {r["source"]: r["words"] for r in df.groupBy("source").agg(F.sum(mixing.word_count()).alias("words")).collect()}
+    taken = words(mixing.mixed_documents(docs))
+    targets = {r["source"]: r["target"] for r in mixing.mix(docs).select("source_size", "target").distinct().join(
+        docs.groupBy("source").agg(F.sum(mixing.word_count()).alias("source_size")), "source_size").collect()}
+    assert taken == pytest.approx(targets, rel=0.01)
+
+
 @pytest.fixture(scope="module")
 def documents(spark, sf01):
     return spark.read.parquet(os.path.join(os.path.dirname(sf01), "sf0.1", "documents.parquet"))
@@ -137,7 +147,7 @@ def test_code_lengths_are_those_of_a_distribution(spark, documents):
 
 
 def test_texts_without_language(spark, documents):
-    odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 %", "x"), (4, "la casa de la mesa", "x")], "doc_id long, text string, score string")
+    odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 % ½ ² ①", "x"), (4, "la casa de la mesa", "x")], "doc_id long, text string, score string")
     got = {r["doc_id"]: r for r in languages.identify(odd, queries.language_model(documents.limit(500))).collect()}
     assert [got[k]["lang_pred"] for k in (1, 2, 3)] == ["und"] * 3
     assert got[4]["lang_pred"] != "und" and 0 <= got[4]["score"] <= 1

@@ -30,6 +30,17 @@ def test_ids_equal_the_tokenizers(plain):
         assert np.frombuffer(coder.ids(text), "<u4").tolist() == plain(text).ids, repr(text)
 
 
+def test_strings_of_special_tokens():
+    reader = Tokenizer.from_str(tokenizer_json())
+    text = "x <|endoftext|> a"
+    for special in (True, False):
+        reader.encode_special_tokens = not special
+        want = reader.encode(text, add_special_tokens=False)
+        coder = encoder(tokenizer_json(), special)
+        assert np.frombuffer(coder.ids(text), "<u4").tolist() == want.ids and len(want.ids) == (4 if special else 9)
+        assert coder.starts(text).tolist() == [a for a, _ in want.offsets]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(k, [None, "a", "b"][k % 3], t) for k, t in enumerate(TEXTS * 3)]
