@@ -38,10 +38,12 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
+    """One round. Both sides of its joins are written tables: adaptive
+    execution can then split the links of a hub over tasks."""
     both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
-    least = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("least"))
-    larger = both.where("low > node").join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low"))
-    least = larger.groupBy("node").agg(F.min("low").alias("least"))
+    least = stage(both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("least")), "least")
+    larger = stage(both.where("low > node").join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low")), "larger")
+    least = stage(larger.groupBy("node").agg(F.min("low").alias("least")), "least")
     # A link to the least neighbour stays; the other ends are linked to it.
     moved = F.when(F.col("low") == F.col("least"), F.col("node")).otherwise(F.col("low"))
     return larger.join(least, "node").select(moved.alias("node"), F.col("least").alias("low")).distinct()
