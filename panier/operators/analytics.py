@@ -96,7 +96,8 @@ def monthly_region_kpis(facts: DataFrame, as_of: date, rules: Rules = DEFAULT_RU
 
 def store_revenue_rollup(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly revenue and tickets at four levels: group, channel, region
-    within channel, store within region."""
+    within channel, store within region. Each level's rows first become
+    tickets, so that these are counted without copying rows again."""
     ch = F.coalesce("channel", F.lit(rules.unknown_value))
     rg = F.coalesce("region", F.lit(rules.unknown_value))
     st = F.coalesce("store", F.lit(rules.unknown_value))
@@ -114,12 +115,15 @@ def store_revenue_rollup(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         F.explode(levels).alias("_l"),
     )
     carded = F.col("household_id").isNotNull()
-    return rows.groupBy("month", F.col("_l.level").alias("level"), F.col("_l.channel").alias("channel"),
-                        F.col("_l.region").alias("region"), F.col("_l.store").alias("store")).agg(
-        F.count_distinct("ticket_id").alias("tickets_all"),
+    keys = ["month", "level", "channel", "region", "store"]
+    tickets = rows.select("*", "_l.*").groupBy(*keys, "ticket_id").agg(
+        F.sum("revenue").alias("revenue"), F.max(carded).alias("carded"), F.sum(F.when(carded, F.col("revenue"))).alias("card_revenue")
+    )
+    return tickets.groupBy(*keys).agg(
+        F.count("ticket_id").alias("tickets_all"),
         _zero(F.col("revenue")).alias("revenue_all"),
-        F.count_distinct(F.when(carded, F.col("ticket_id"))).alias("card_tickets"),
-        _zero(F.when(carded, F.col("revenue"))).alias("card_revenue"),
+        F.count(F.when(F.col("carded"), F.col("ticket_id"))).alias("card_tickets"),
+        _zero(F.col("card_revenue")).alias("card_revenue"),
     )
 
 

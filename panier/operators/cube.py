@@ -177,18 +177,50 @@ def _sum_aggs(measures):
     return aggs
 
 
+# Customer groups that one long holds, a bit each.
+_WORD_BITS = 63
+
+
+def _customer_bits(cells: DataFrame, rules: Rules) -> list[list[tuple[str, str, Column]]]:
+    """The customer groups that occur in the cells, in words of bits: each
+    with its axis, its label, and whether a cell belongs to it. There are as
+    many as attribute values, a few dozen."""
+    found = cells.select(F.explode(customer_groups(rules)).alias("g")).select("g.axis", "g.label").distinct().collect()
+    groups = []
+    for axis, label in sorted({("none", rules.all_customers), *map(tuple, found)}):
+        belongs = F.lit(True) if axis == "none" else F.coalesce(customer_label_of(axis, F.col(axis), rules) == label, F.lit(False))
+        groups.append((axis, label, belongs))
+    return [groups[k : k + _WORD_BITS] for k in range(0, len(groups), _WORD_BITS)]
+
+
 def _household_counts(cells: DataFrame, as_of: date, rules: Rules) -> DataFrame:
-    """Distinct households per group. They are made distinct for each store
-    first; every coarser level starts from the distinct households of the
-    level below, so it reads fewer rows and never the cells again."""
-    fixed = ["period", "ref_date", "customer", "_axis"]
-    ids = cells.select("month", *_LEVELS[0], *ATTRIBUTE_COLUMNS, F.explode("household_ids").alias("_hh"))
-    seen, levels = expand_periods_and_customers(ids, as_of, rules), []
+    """Distinct households per group.
+
+    A household has one row per period and store, whose bits say to which
+    customer groups it belonged. So its id is copied to its periods only, not
+    to every customer group of each. Bits merge exactly: a coarser level joins
+    those of the level below and never reads the cells again.
+    """
+    period = ["period", "ref_date"]
+    words = _customer_bits(cells, rules)
+    names = [f"_bits{w}" for w in range(len(words))]
+    bits = [
+        reduce(Column.bitwiseOR, (F.when(belongs, F.lit(1 << k).cast("bigint")).otherwise(0) for k, (_, _, belongs) in enumerate(word))).alias(name)
+        for name, word in zip(names, words, strict=True)
+    ]
+    periods = cells.select(*_LEVELS[0], "household_ids", *bits, F.explode(period_buckets(as_of, rules)).alias("_p"))
+    seen, levels = periods.select("_p.*", *_LEVELS[0], *names, F.explode("household_ids").alias("_hh")), []
     for kept in _LEVELS:
-        seen = seen.select(*fixed, *kept, "_hh").distinct()
+        seen = seen.groupBy(*period, *kept, "_hh").agg(*(F.bit_or(n).alias(n) for n in names))
         if not levels:
             seen = stage(seen, "store-households")
-        levels.append(_label_geography(seen.groupBy(*fixed, *kept).agg(F.count("_hh").alias("households")), kept, rules))
+        counts = [
+            F.struct(F.lit(axis).alias("_axis"), F.lit(label).alias("customer"), F.sum(F.shiftright(name, k).bitwiseAND(F.lit(1))).alias("households"))
+            for name, word in zip(names, words, strict=True)
+            for k, (axis, label, _) in enumerate(word)
+        ]
+        counted = seen.groupBy(*period, *kept).agg(F.array(*counts).alias("_c")).select(*period, *kept, F.inline("_c"))
+        levels.append(_label_geography(counted.where("households > 0"), kept, rules))
     return reduce(DataFrame.unionByName, levels)
 
 
