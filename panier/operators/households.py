@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, add_years, month_first, previous_month_end
@@ -49,13 +49,17 @@ def subscription_periods(
     subscriptions: DataFrame,
     card_hh: DataFrame,
     as_of: date,
-    cutoff: date | None = None,
+    cutoff: date | Column | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Distinct (household, start, end) of active paid-membership
     subscriptions begun between the month start 25 months back and the
-    cutoff; a subscription whose account has no household keeps a NULL one."""
-    cutoff = cutoff or previous_month_end(as_of)
+    cutoff; a subscription whose account has no household keeps a NULL one.
+
+    cutoff: a date, by default the end of the month before `as_of`, or a value
+    that the plan itself reads from a one-row table: `table.scalar()`."""
+    if cutoff is None:
+        cutoff = previous_month_end(as_of)
     since = add_months(month_first(as_of), -rules.subscription_lookback_months)
     start = F.to_date("individualSubscriptionStartDatetime")
     subs = subscriptions.where(

@@ -14,6 +14,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cutoff_read_from_a_table(spark, sf01):
+    from panier.operators.households import subscription_periods
+
+    run, cutoff = LoyaltyRun(spark, sf01), date(2025, 3, 31)
+    periods = lambda c: subscription_periods(run.table("subscriptions"), run.card_households, run.as_of, c)
+    from_table = periods(spark.createDataFrame([(cutoff,)], "loaded_until date").scalar())
+    assert "Subquery" in from_table._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(periods(cutoff).collect(), key=str)
+    assert rows and rows == sorted(from_table.collect(), key=str) and len(rows) < periods(None).count()
+
+
 def test_range_load_pushes_the_day_range_into_the_receipt_scan(spark, sf001):
     plan = _plan(LoyaltyRun(spark, sf001).ticket_facts(date(2024, 3, 1), date(2024, 3, 31)))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "sale_receipts" in line]
