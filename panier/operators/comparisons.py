@@ -1,4 +1,4 @@
-"""Comparisons of sales between years: households that change channel, and
+"""Comparisons of sales between years: households that change channel, prices, and
 stores that were open throughout."""
 
 from __future__ import annotations
@@ -78,3 +78,37 @@ def comparable_store_sales(facts: DataFrame, as_of: date) -> DataFrame:
     return regions.select(
         "period", "years_back", "region", "start_day", "end_day", "stores", "comparable_stores", "revenue", "comparable_revenue", growth.alias("comparable_growth")
     )
+
+
+def like_for_like_prices(lines: DataFrame) -> DataFrame:
+    """Each department's prices against the same month last year, with the
+    effect of a changed product mix told apart.
+
+    The price index compares products sold in both months at last year's
+    quantities, so it moves with prices alone. What else changed the average
+    unit price is the mix index. lines: as `core_sale_lines` returns them.
+    Months in which no product can be compared have no row.
+    """
+    sold = lines.where("barcode IS NOT NULL AND amount > 0 AND quantity > 0")
+    products = sold.groupBy(F.trunc("day", "month").alias("month"), "department", "barcode").agg(
+        F.sum("amount").cast("double").alias("amount"), F.sum("quantity").cast("double").alias("quantity")
+    )
+    number = F.year("month") * 12 + F.month("month")
+
+    def year_before(column: Column | str, *keys: str) -> Column:
+        return F.max(column).over(Window.partitionBy(*keys).orderBy(number).rangeBetween(-12, -12))
+
+    compared = products.withColumn("earlier", year_before(F.struct("amount", "quantity"), "department", "barcode"))
+    amount, quantity = F.col("amount"), F.col("quantity")
+    old_amount, old_quantity = F.col("earlier.amount"), F.col("earlier.quantity")
+    matched = F.col("earlier").isNotNull()
+    departments = compared.groupBy("month", "department").agg(
+        F.count_if(matched).alias("products"),
+        (F.sum(F.when(matched, amount)) / F.sum(amount)).alias("coverage"),
+        (F.sum(amount / quantity * old_quantity) / F.sum(old_amount / old_quantity * old_quantity)).alias("price_index"),
+        (F.sum(amount) / F.sum(quantity)).alias("unit_price"),
+    )
+    indexed = departments.withColumn("unit_price_index", F.col("unit_price") / year_before("unit_price", "department"))
+    return indexed.where("products > 0").select(
+        "month", "department", "products", "coverage", "price_index", "unit_price_index", (F.col("unit_price_index") / F.col("price_index")).alias("mix_index")
+    )

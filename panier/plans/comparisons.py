@@ -10,7 +10,7 @@ from ..functions.dates import add_years
 from ..operators import comparisons as ops
 from .context import DEFAULT_AS_OF, LoyaltyRun
 from .sqltext import d, sql_ratio
-from .tickets import TICKET_FACTS_SQL
+from .tickets import CORE_SALE_LINES_SQL, TICKET_FACTS_SQL
 
 
 def channel_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def comparable_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.comparable_store_sales(facts, run.as_of)
 
 
+def like_for_like_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price changes of each department, apart from changes of its mix."""
+    return ops.like_for_like_prices(LoyaltyRun(spark, tables_dir).core_sale_lines())
+
+
 _MIDDLE = d(add_years(DEFAULT_AS_OF, -1))
 
 CHANNEL_MIGRATION_SQL = f"""
@@ -73,3 +78,20 @@ r AS (
 SELECT r.*, {sql_ratio('r.comparable_revenue - e.comparable_revenue', 'e.comparable_revenue', 4, precision=20)} AS comparable_growth
 FROM r LEFT JOIN r e ON e.period = r.period AND e.years_back = r.years_back + 1 AND e.region IS NOT DISTINCT FROM r.region
 """
+
+LIKE_FOR_LIKE_PRICES_SQL = f"""
+WITH p AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, department, barcode, CAST(sum(amount) AS DOUBLE) AS amount, CAST(sum(quantity) AS DOUBLE) AS quantity
+  FROM ({CORE_SALE_LINES_SQL}) WHERE barcode IS NOT NULL AND amount > 0 AND quantity > 0 GROUP BY ALL
+),
+t AS (SELECT month, department, sum(amount) AS amount, sum(amount) / sum(quantity) AS unit_price FROM p GROUP BY ALL),
+i AS (
+  SELECT n.month, n.department, count(*) AS products, sum(n.amount) AS amount,
+    sum(n.amount / n.quantity * o.quantity) / sum(o.amount) AS price_index
+  FROM p n JOIN p o ON o.month = n.month - INTERVAL 1 YEAR AND o.department = n.department AND o.barcode = n.barcode GROUP BY ALL
+)
+SELECT i.month, i.department, products, i.amount / t.amount AS coverage, price_index,
+  t.unit_price / o.unit_price AS unit_price_index, t.unit_price / o.unit_price / price_index AS mix_index
+FROM i JOIN t ON t.month = i.month AND t.department = i.department
+JOIN t o ON o.month = i.month - INTERVAL 1 YEAR AND o.department = i.department
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from panier.plans import analytics as ana
-from panier.plans import baskets, comparisons
+from panier.plans import baskets, comparisons, customers
 from panier.plans import dimensions as dims
 from panier.plans import loads
 from panier.plans import streams
@@ -11,6 +11,9 @@ from panier.plans import report as rep
 from panier.plans import tickets as tix
 
 PAIRS = {
+    "household_profile": (customers.household_profile, customers.HOUSEHOLD_PROFILE_SQL),
+    "club_uplift": (customers.club_uplift, customers.CLUB_UPLIFT_SQL),
+    "like_for_like_prices": (comparisons.like_for_like_prices, comparisons.LIKE_FOR_LIKE_PRICES_SQL),
     "report_run_history": (loads.report_run_history, loads.REPORT_RUN_HISTORY_SQL),
     "ticket_load_reconciliation": (tix.ticket_load_reconciliation, tix.TICKET_LOAD_RECONCILIATION_SQL),
     "receipt_product_sets": (baskets.receipt_product_sets, baskets.RECEIPT_PRODUCT_SETS_SQL),
