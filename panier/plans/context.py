@@ -3,10 +3,11 @@ intermediate tables, each built once per run and reused by every job."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.rules import DEFAULT_RULES, Rules
 from ..operators import cells as cells_ops
@@ -38,18 +39,25 @@ class LoyaltyRun:
         as_of: date = DEFAULT_AS_OF,
         rules: Rules = DEFAULT_RULES,
         facts_table: str | None = None,
+        received_until: datetime | None = None,
     ):
         """`facts_table` names a loaded ticket fact table (see
         `plans.loads.load_tickets`); when given, ticket facts are read from
-        it, pruned to the asked days, instead of being rebuilt from receipts."""
+        it, pruned to the asked days, instead of being rebuilt from receipts.
+        With `received_until`, the run knows only receipts that had arrived by
+        then."""
         self.spark = spark
         self.sources = Sources(spark, tables_dir)
         self.as_of = as_of
         self.rules = rules
         self.facts_table = facts_table
+        self.received_until = received_until
 
     def table(self, name: str) -> DataFrame:
-        return self.sources.table(name)
+        table = self.sources.table(name)
+        if name == "sale_receipts" and self.received_until:
+            return table.where(F.col("ingestedAt") <= F.lit(self.received_until))
+        return table
 
     @cached_property
     def stores(self) -> DataFrame:

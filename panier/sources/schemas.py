@@ -223,6 +223,13 @@ MONTHLY_CELLS = _fields(
     + [("month", DateType())]
 )
 
+# The sales cube, partitioned by reference date.
+SALES_CUBE = _fields(
+    [(c, StringType()) for c in ("period", "channel", "region", "store", "customer")]
+    + [(c, LongType()) for c in ("tickets_all", "tickets", "households")]
+    + [("revenue_all", TOTAL), *((f.name, TOTAL) for f in MONTHLY_CELLS.fields[-11:-1]), ("ref_date", DateType())]
+)
+
 # One row per reporting run, month and channel; rows are only ever added.
 REPORT_RUNS = _fields(
     [

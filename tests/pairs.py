@@ -5,12 +5,13 @@ from __future__ import annotations
 from panier.plans import analytics as ana
 from panier.plans import baskets, comparisons, customers
 from panier.plans import dimensions as dims
-from panier.plans import loads
+from panier.plans import loads, refresh
 from panier.plans import streams
 from panier.plans import report as rep
 from panier.plans import tickets as tix
 
 PAIRS = {
+    "incremental_report_refresh": (refresh.incremental_report_refresh, refresh.INCREMENTAL_REPORT_REFRESH_SQL),
     "household_profile": (customers.household_profile, customers.HOUSEHOLD_PROFILE_SQL),
     "club_uplift": (customers.club_uplift, customers.CLUB_UPLIFT_SQL),
     "like_for_like_prices": (comparisons.like_for_like_prices, comparisons.LIKE_FOR_LIKE_PRICES_SQL),

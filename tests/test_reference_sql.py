@@ -8,7 +8,7 @@ from oracle import compare, duckdb_for
 from pairs import PAIRS
 
 # The heavier report-layer pairs run on the smallest tables only.
-HEAVY = {"enrich_tickets", "monthly_cells", "customer_label", "sales_cube", "revenue_change_drivers"}
+HEAVY = {"enrich_tickets", "monthly_cells", "customer_label", "sales_cube", "incremental_report_refresh", "revenue_change_drivers"}
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
