@@ -414,7 +414,7 @@ ACTIVITY_INTERVAL_OVERLAPS_SQL = """
 WITH a AS (
   SELECT *, row_number() OVER (
     ORDER BY chainTypeKey, departmentKey, beginDate, endDate, peripheralActivityFlag NULLS LAST) AS rid
-  FROM peripheral_activities
+  FROM (SELECT DISTINCT * FROM peripheral_activities)
 )
 SELECT x.chainTypeKey AS chain, x.departmentKey AS department,
        x.beginDate AS begin_a, x.endDate AS end_a, x.peripheralActivityFlag AS flag_a,

@@ -140,3 +140,21 @@ def test_distinct_elements_of_an_array(spark):
 
     rows = spark.createDataFrame([([2, 1, 2, None, None],), ([],), (None,)], "a array<int>")
     assert [r[0] for r in rows.select(array_distinct_or_null("a")).collect()] == [[2, 1, None], None, None]
+
+
+def test_overlapping_activity_rows_are_paired_once(spark):
+    """Open-ended and repeated rows, rows that only touch, and equal intervals."""
+    from panier.operators.quality import activity_interval_overlaps
+
+    day = date.fromisoformat
+    open_end = day("9999-12-31")
+    spans = [
+        (day("2020-05-01"), open_end, True), (day("2020-05-01"), open_end, None), (day("2023-01-01"), day("2023-01-01"), False),
+        (day("2023-01-01"), day("2023-01-01"), False), (day("2019-01-01"), day("2020-04-30"), True), (day("2024-02-01"), day("2024-01-01"), True), (None, open_end, True),
+    ]
+    rows = [("c", "d", *s) for s in spans] + [("c", "other", *spans[0])]
+    schema = "chainTypeKey string, departmentKey string, beginDate date, endDate date, peripheralActivityFlag boolean"
+    got = activity_interval_overlaps(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((str(r.flag_a), str(r.flag_b), r.begin_b.year, r.overlap_days > 1) for r in got) == [
+        ("None", "False", 2023, False), ("True", "False", 2023, False), ("True", "None", 2020, True),
+    ]
