@@ -15,9 +15,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stage
 from .samples import has_low_hash
 
 SAMPLE_DOCS = 2000
@@ -45,23 +46,22 @@ class CompressionModel:
             shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             shared.precompute_compress(level=3)
             out.append(zstandard.ZstdCompressor(dict_data=shared, write_content_size=False, write_dict_id=False))
-        plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        return [*out, plain]
+        return out
 
     def features(self, text: str | None) -> list[float]:
-        """The normalised size difference, how well the text compresses with
-        the good dictionary and by itself, and a constant."""
+        """The normalised size difference, the same per byte, how well the text
+        compresses with the good dictionary, and a constant."""
         raw = (text or "").encode("utf-8", "surrogatepass")
         if not raw:
-            return [0.0, 0.0, 0.0, 0.0, 1.0]
-        bad, good, plain = (sum(len(c.compress(raw[at : at + PIECE_BYTES])) for at in range(0, len(raw), PIECE_BYTES)) for c in self.compressors)
-        return [(bad - good) / max(bad, good), (bad - good) / len(raw), good / len(raw), plain / len(raw), 1.0]
+            return [0.0, 0.0, 0.0, 1.0]
+        bad, good = (sum(len(c.compress(raw[at : at + PIECE_BYTES])) for at in range(0, len(raw), PIECE_BYTES)) for c in self.compressors)
+        return [(bad - good) / max(bad, good), (bad - good) / len(raw), good / len(raw), 1.0]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probabilities that the texts are good."""
         if self.weights is None:
             return np.full(len(texts), 0.5)
-        x = np.array([self.features(t) for t in texts]).reshape(-1, 5)
+        x = np.array([self.features(t) for t in texts]).reshape(-1, 4)
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
@@ -78,42 +78,46 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Stretches of the texts, from their middles, up to the dictionary's size."""
-    out, size = [], 0
-    for text in texts:
-        raw = text.encode("utf-8", "surrogatepass")
-        at = max(0, len(raw) // 2 - DICTIONARY_TEXT_BYTES // 2)
-        out.append(raw[at : at + DICTIONARY_TEXT_BYTES])
-        size += len(out[-1])
-        if size >= DICTIONARY_BYTES:
-            break
-    return b"\n".join(out)[:DICTIONARY_BYTES]
+def _stretch(text: str, size: int) -> Column:
+    """At most `size` bytes from the middle of a text."""
+    raw = F.encode(text, "utf-8")
+    return F.substring(raw, F.greatest(F.lit(0), F.floor((F.length(raw) - size) / 2).cast("int")) + 1, F.lit(size))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> CompressionModel:
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, stretch_bytes: int = DICTIONARY_TEXT_BYTES) -> CompressionModel:
     """Learns from at most `sample_docs` documents of each label, chosen by a
     hash of doc_id. labels: doc_id and quality, 1 for good and 0 for bad;
-    others are left out. The first half of each class fills the dictionaries
-    as far as they reach, the second half calibrates at the labels' own
-    proportions. With fewer than two texts of a class, nothing is learned."""
+    others are left out. Every other document of a class gives a stretch of at
+    most `stretch_bytes` to its dictionary until that is full; the rest
+    calibrate at the labels' own proportions. Whole texts stay in the tasks.
+    Where a class lacks texts for either purpose, nothing is learned."""
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     shares = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
     low = [marked.where((F.col("quality") == q) & has_low_hash("doc_id", sample_docs, F.lit(shares.get(q, 0)))) for q in (0, 1)]
     chosen = [rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs) for rows in low]
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    sample = texts.toArrow().to_pandas()
-    sample = sample.sort_values(["doc_id", "quality", "text"]).sample(frac=1, random_state=0)
-    parts = [sample[sample["quality"] == q]["text"].tolist() for q in (0, 1)]
-    if min(map(len, parts)) < 2:
+    place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    placed = chosen[0].unionByName(chosen[1]).withColumn("place", place)
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(placed), "doc_id")
+    sample = stage(texts.select("quality", "place", "text"), "labelled-texts")
+    stretches = sample.where("place % 2 = 1").select("quality", "place", _stretch("text", stretch_bytes).alias("raw")).collect()
+    contents = [b"\n".join(bytes(r["raw"]) for r in sorted(stretches) if r["quality"] == q)[:DICTIONARY_BYTES] for q in (0, 1)]
+    if not all(contents):
+        return CompressionModel([])
+    model = CompressionModel(contents)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = pa.array([model.features(t) for t in batch.column("text").to_pylist()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), features], names=["quality", "features"])
+
+    measured = sorted(sample.where("place % 2 = 0").select("quality", "text").mapInArrow(measure, "quality int, features array<double>").collect())
+    y = np.array([r["quality"] for r in measured], float)
+    good = int(y.sum())
+    if good in (0, len(y)):
         return CompressionModel([])
-    model = CompressionModel([_dictionary(p[: len(p) // 2]) for p in parts])
-    rest = [p[len(p) // 2 :] for p in parts]
-    x = np.array([model.features(t) for p in rest for t in p])
-    y = np.repeat([0.0, 1.0], [len(p) for p in rest])
-    weights = _logistic(x, y)
+    weights = _logistic(np.array([r["features"] for r in measured]), y)
     # The sample holds the classes in other proportions than the labels do.
-    weights[-1] += np.log(shares[1] / shares[0]) - np.log(len(rest[1]) / len(rest[0]))
+    weights[-1] += np.log(shares[1] / shares[0]) - np.log(good / (len(y) - good))
     model.weights = weights
     return model
 
