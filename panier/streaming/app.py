@@ -1,9 +1,9 @@
 """Household-months of app use, kept up to date from the app activity stream.
 
 The stream is filtered to identified opens in the reporting window, joined to
-the static user → household reach, and de-duplicated on (household, month)
-with a watermark on the month, so the de-duplication state holds only recent
-months. The Parquet file sink appends each new household-month once, and its
+the static user → household reach, and de-duplicated on (household, month).
+No watermark drops late activity, so the state holds every household-month of
+the two years that are reported. The Parquet file sink appends each new household-month once, and its
 commit log with the checkpoint makes a restart neither lose nor repeat rows.
 """
 
