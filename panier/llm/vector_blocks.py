@@ -79,7 +79,10 @@ def search(entries: DataFrame, queries: DataFrame, k: int, best_of: Search, scor
     at least its `k + 1` best entries there if so many may count, and their
     scores. score: the type of the scores.
     """
-    groups = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every group gets a copy of the queries, so there are no more of them than
+    # keep all cores busy, whatever the number of shuffle partitions.
+    spark = entries.sparkSession
+    groups = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     left = entries.select(*(F.col(c).alias(f"e_{c}") for c in entries.columns), F.pmod(F.xxhash64("ids"), F.lit(groups)).alias("met"))
     right = queries.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
     kind = pa.int64() if score == "long" else pa.float64()
@@ -102,7 +105,9 @@ def search(entries: DataFrame, queries: DataFrame, k: int, best_of: Search, scor
                     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), kind), strict=True)], names=["query_id", "vec_id", "score"])
 
-    met = left.join(right, "met").drop("met").mapInArrow(meet, f"query_id long, vec_id long, score {score}")
+    # The copies are many times larger than the table they come from, by which
+    # Spark would judge whether they can be broadcast through the driver.
+    met = left.join(right.hint("merge"), "met").drop("met").mapInArrow(meet, f"query_id long, vec_id long, score {score}")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

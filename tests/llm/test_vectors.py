@@ -76,3 +76,9 @@ def test_small_tables_fill_the_ranks(spark, size):
     table = spark.createDataFrame(_rows(np.random.default_rng(size).normal(size=(size, 4))), "vec_id long, embedding array<float>")
     got = _found(nearest_neighbours(table, F.lit(True), k=5))
     assert {q: len(r) for q, r in got.items()} == dict.fromkeys(range(size), min(5, size - 1))
+
+
+@pytest.mark.parametrize("search", [nearest_neighbours, top_scores])
+def test_queries_are_not_broadcast(vectors, search):
+    found = search(vectors[0], F.col("vec_id") % 10 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
