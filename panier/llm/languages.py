@@ -30,6 +30,8 @@ EVIDENCE_BYTES = 64
 # take up to twice as many; in short texts more, but few bits in all.
 FOREIGN_RATIO = 2.5
 FOREIGN_SLACK_BITS = 512
+# Bits per byte, a power of two.
+COST_STEP = 2**-10
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -189,12 +191,13 @@ def _byte_counts(texts: list[str | None]) -> np.ndarray:
     return np.array([len((t or "").encode("utf-8", "surrogatepass")) for t in texts])
 
 
-def usual_costs(docs: DataFrame, trees: ContextTrees, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
+def usual_costs(docs: DataFrame, trees: ContextTrees) -> np.ndarray:
     """The median bits per byte of each language's texts in that language.
 
-    docs: doc_id, text and lang of documents that `trees` has not learned
-    from, of which at most `sample_docs` of each language are read. A language
-    without any has an infinite cost.
+    docs: text and lang of documents that `trees` has not learned from. All of
+    them count, each to the nearest `COST_STEP`, so that however many there are,
+    few different costs are gathered. A language without any has an infinite
+    cost.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
@@ -202,15 +205,16 @@ def usual_costs(docs: DataFrame, trees: ContextTrees, sample_docs: int = SAMPLE_
         trees = shared.value
         column = {lang: k for k, lang in enumerate(trees.languages)}
         for batch in batches:
-            rows = [(column[lang], t) for lang, t in zip(*(batch.column(c).to_pylist() for c in ("lang", "text")), strict=True) if t and lang in column]
-            if rows:
-                own, texts = zip(*rows, strict=True)
+            known = [(column[lang], t) for lang, t in zip(*(batch.column(c).to_pylist() for c in ("lang", "text")), strict=True) if t and lang in column]
+            for lo in range(0, len(known), 500):
+                own, texts = zip(*known[lo : lo + 500], strict=True)
                 cost = trees.code_lengths(texts)[np.arange(len(own)), own] / _byte_counts(texts)
+                cost = np.rint(cost / COST_STEP) * COST_STEP
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(cost)], names=["k", "cost"])
 
     out = np.full(len(trees.languages), np.inf)
     if trees.languages:
-        measured = _sample(docs, sample_docs).select("lang", "text").mapInArrow(measure, "k int, cost double")
+        measured = docs.select("lang", "text").mapInArrow(measure, "k int, cost double")
         for k, cost in measured.groupBy("k").agg(F.median("cost")).collect():
             out[k] = cost
     return out

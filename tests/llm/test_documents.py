@@ -168,3 +168,13 @@ def test_quality_without_labels(spark, documents):
     model = quality.train(documents.limit(5), spark.createDataFrame([], "doc_id long, quality int"))
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 50_000)], "doc_id long, text string")
     assert [r["score"] for r in quality.score_quality(odd, model).collect()] == [0.5] * 3
+
+
+def test_usual_costs_come_from_all_documents(spark):
+    # Made-up texts: 500 repeat what was learned, 700 others are foreign to it.
+    texts = ["the cat sat on the mat and ate"] * 500 + ["QXJZ 0193 %& KWV 7725 #@"] * 700
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    trees = languages.train(docs.where("doc_id < 400"))
+    foreign = trees.code_lengths(texts[-1:])[0, 0] / len(texts[-1])
+    halves = [languages.usual_costs(d, trees)[0] for d in (docs, docs.where("doc_id < 500"))]
+    assert abs(halves[0] - foreign) < 0.001 and halves[1] < foreign / 2
