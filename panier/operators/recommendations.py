@@ -20,8 +20,10 @@ def household_purchases(
     don't count."""
     core = core_lines_of(channel_receipts(latest_receipts(receipts), stores, rules), barcodes, activities, rules)
     bought = core.where("loyaltyCardKey IS NOT NULL AND barcode IS NOT NULL AND amount > 0").select("loyaltyCardKey", "ticket_id", "barcode")
-    known = bought.join(household_lookup(card_households), F.col("loyaltyCardKey") == F.col("_card"))
-    return known.groupBy("household_id", "barcode").agg(F.count_distinct("ticket_id").alias("tickets"))
+    # A ticket has one card, so the tickets of a household's cards add up.
+    by_card = bought.groupBy("loyaltyCardKey", "barcode").agg(F.count_distinct("ticket_id").alias("tickets"))
+    known = by_card.join(household_lookup(card_households), F.col("loyaltyCardKey") == F.col("_card"))
+    return known.groupBy("household_id", "barcode").agg(F.sum("tickets").alias("tickets"))
 
 
 def household_product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16, iterations: int = 10, seed: int = 1) -> DataFrame:

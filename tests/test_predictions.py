@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from panier.operators.lapse import household_lapse_risk
-from panier.operators.recommendations import household_product_recommendations
+from panier.operators.recommendations import household_product_recommendations, household_purchases
 
 PURCHASES = "household_id string, barcode string, tickets bigint"
 
@@ -68,3 +68,23 @@ def test_without_earlier_dates_the_risk_grows_with_the_time_since_the_last_visit
     got = {r.household_id: r.lapse_probability for r in household_lapse_risk(facts, end).collect()}
     assert got["a"] == 0 < got["b"] < 1
     assert household_lapse_risk(facts.limit(0), end).count() == 0
+
+
+def test_tickets_of_all_cards_of_a_household_add_up(spark):
+    # Made-up receipts: household 1 has two cards and buys A with both.
+    line = lambda barcode: (barcode, "D", "N", 5, 1, 0, 0)
+    schema = (
+        "saleTransactionKey string, creationDate date, ingestedAt timestamp, loyaltyCardKey string, deliveryPlaceFunctionGlnKey string, "
+        "pointOfSaleCode string, deliveryChainTypeKey string, recordSource string, businessServiceName string, saleTransactionLineList "
+        "array<struct<barcode: string, departmentKey: string, saleTransactionLineTypeCode: string, saleAmountWithTax: int, saleUnitQuantity: int, "
+        "immediateRewardAmountWithTax: int, deferredRewardAmountWithTax: int>>"
+    )
+    day = date(2025, 1, 1)
+    row = lambda key, card, *codes: (key, day, datetime(2025, 1, 2), card, "G", "1", "HYP", "S", "X", [line(c) for c in codes])
+    receipts = spark.createDataFrame([row("T1", "C1", "A", "A", "B"), row("T2", "C2", "A"), row("T3", "C3", "A"), row("T4", None, "A")], schema)
+    stores = spark.createDataFrame([("G", "S", "R", "1- HYPER")], "gln string, store string, region string, store_format string")
+    barcodes = spark.createDataFrame([("A", "1", "S", ("H",))], "barcode string, brandtypekey string, sectorKey string, structHyp struct<hypSectorKey: string>")
+    activities = spark.createDataFrame([("HYP", "D", day, day, False)], "chainTypeKey string, departmentKey string, beginDate date, endDate date, peripheralActivityFlag boolean")
+    cards = spark.createDataFrame([("C1", "1"), ("C2", "1"), ("C2", "1"), ("C3", "2")], "card_key string, household_id string")
+    bought = household_purchases(receipts, stores, barcodes, activities, cards)
+    assert sorted(map(tuple, bought.collect())) == [("1", "A", 2), ("1", "B", 1), ("2", "A", 1)]
