@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from panier.operators.receipts import latest_receipts
+from panier.operators.receipts import latest_receipts, receipt_validation
 
 SCHEMA = (
     "saleTransactionKey string, creationDate date, ingestedAt timestamp, loyaltyCardKey string, deliveryPlaceFunctionGlnKey string, "
@@ -39,3 +39,12 @@ def test_receipts_that_arrive_once_are_not_shuffled(spark, scratch):
     plan = latest_receipts(spark.read.parquet(f"{scratch}/receipts"))._jdf.queryExecution().executedPlan().toString()
     single = plan[plan.index("Union") : plan.index("row_number")]
     assert "BroadcastHashJoin" in single and "Window" not in single.split("\n   +-")[0]
+
+
+def test_validation_finds_unknown_cards(spark):
+    stores = spark.createDataFrame([("G",)], "gln string")
+    holders = spark.createDataFrame([("C0",), ("C1",), ("C1",)], "loyaltyCardKey string")
+    checked = receipt_validation(_receipts(spark), stores, holders).collect()
+    assert len(checked) == 305
+    assert {r["saleTransactionKey"] for r in checked if r["reasons"]} == {f"K{k}" for k in range(2, 300, 3)}
+    assert all(r["reasons"] in ([], ["unknown_card"]) for r in checked)
