@@ -181,19 +181,19 @@ def _sum_aggs(measures):
 _WORD_BITS = 63
 
 
-def _customer_bits(cells: DataFrame, rules: Rules) -> list[list[tuple[str, str, Column]]]:
+def _customer_bits(cells: DataFrame, rules: Rules, compat: bool) -> list[list[tuple[str, str, Column]]]:
     """The customer groups that occur in the cells, in words of bits: each
     with its axis, its label, and whether a cell belongs to it. There are as
     many as attribute values, a few dozen."""
-    found = cells.select(F.explode(customer_groups(rules)).alias("g")).select("g.axis", "g.label").distinct().collect()
+    found = cells.select(F.explode(customer_groups(rules, compat)).alias("g")).select("g.axis", "g.label").distinct().collect()
     groups = []
     for axis, label in sorted({("none", rules.all_customers), *map(tuple, found)}):
-        belongs = F.lit(True) if axis == "none" else F.coalesce(customer_label_of(axis, F.col(axis), rules) == label, F.lit(False))
+        belongs = F.lit(True) if axis == "none" else F.coalesce(customer_label_of(axis, F.col(axis), rules, compat) == label, F.lit(False))
         groups.append((axis, label, belongs))
     return [groups[k : k + _WORD_BITS] for k in range(0, len(groups), _WORD_BITS)]
 
 
-def _household_counts(cells: DataFrame, as_of: date, rules: Rules) -> DataFrame:
+def _household_counts(cells: DataFrame, as_of: date, rules: Rules, compat: bool = False) -> DataFrame:
     """Distinct households per group.
 
     A household has one row per period and store, whose bits say to which
@@ -202,7 +202,7 @@ def _household_counts(cells: DataFrame, as_of: date, rules: Rules) -> DataFrame:
     those of the level below and never reads the cells again.
     """
     period = ["period", "ref_date"]
-    words = _customer_bits(cells, rules)
+    words = _customer_bits(cells, rules, compat)
     names = [f"_bits{w}" for w in range(len(words))]
     bits = [
         reduce(Column.bitwiseOR, (F.when(belongs, F.lit(1 << k).cast("bigint")).otherwise(0) for k, (_, _, belongs) in enumerate(word))).alias(name)
@@ -220,7 +220,7 @@ def _household_counts(cells: DataFrame, as_of: date, rules: Rules) -> DataFrame:
             for k, (axis, label, _) in enumerate(word)
         ]
         counted = seen.groupBy(*period, *kept).agg(F.array(*counts).alias("_c")).select(*period, *kept, F.inline("_c"))
-        levels.append(_label_geography(counted.where("households > 0"), kept, rules))
+        levels.append(_label_geography(counted.where("households > 0"), kept, rules).withColumn("_level", F.lit(len(kept))))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -264,20 +264,19 @@ def household_sketch_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_
 
 def compat_cube(cells: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cube as the original report computed it: each cell's measures are
-    split evenly over its household ids and summed back after unnesting, so
-    cells without households vanish; life stages and one rhythm fall into the
-    everyone group, and real NULL regions and stores are labelled like
-    subtotals, in rows of their own."""
-    size = F.size("household_ids")
-    exploded = cells.where(size > 0).select(
-        "*", F.explode("household_ids").alias("_hh"), size.cast("decimal(18,0)").alias("_n")
-    )
-    shares = exploded.withColumns(
-        {m: (F.col(m).cast("decimal(28,4)") / F.col("_n")) for m in CELL_MEASURES}
-    )
-    expanded = expand_groups(shares.drop("household_ids"), as_of, rules)
-    out = expanded.groupBy(*CUBE_KEYS, "_axis", "_level").agg(
-        *[F.sum(m).alias(m) for m in CELL_MEASURES],
-        F.count_distinct("_hh").alias("households"),
-    )
-    return out.select(CUBE_COLUMNS)
+    split evenly over its household ids and summed back, so cells without
+    households vanish and the rest keep the rounding of the split; life stages
+    and one rhythm fall into the everyone group, and real NULL regions and
+    stores are labelled like subtotals, in rows of their own.
+
+    The shares of a cell are equal, so a share times their number is their
+    sum, and ids are copied only to be counted. `cells` are read several
+    times."""
+    null_labels = {"channel": rules.unknown_value, "region": rules.all_regions, "store": rules.all_stores}
+    labelled = cells.where(F.size("household_ids") > 0).withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in null_labels.items()})
+    n = F.size("household_ids")
+    share = lambda m: (F.col(m).cast("decimal(28,4)") / n.cast("decimal(18,0)")).cast("decimal(27,14)")
+    split = labelled.withColumns({m: share(m) * n.cast("decimal(10,0)") for m in CELL_MEASURES})
+    keys = [*CUBE_KEYS, "_axis", "_level"]
+    sums = expand_groups(split.drop("household_ids"), as_of, rules).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in CELL_MEASURES])
+    return sums.join(_household_counts(labelled, as_of, rules, compat=True), keys).select(CUBE_COLUMNS)

@@ -85,7 +85,7 @@ def reference_compat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     real NULL geography shown as subtotals, and all earlier years merged
     into the prior year."""
     run = LoyaltyRun(spark, tables_dir)
-    cells = run.monthly_cells(compat=True)
+    cells = stage(run.monthly_cells(compat=True), "cells")
     return report_ops.report(cube_ops.compat_cube(cells, run.as_of), run.as_of, compat=True)
 
 

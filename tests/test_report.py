@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from panier.operators.cells import monthly_cells
 from panier.operators.cube import compat_cube, sales_cube
+from panier.plans.context import LoyaltyRun
+from panier.sources.sinks import stage
 from panier.operators.enrichment import ENRICHED_COLUMNS
 from panier.operators.report import report
 
@@ -144,3 +146,9 @@ def test_written_cube_adds_up(spark, sf001):
     checked = cube_subtotal_check(spark, sf001)
     assert checked.count() > 0
     assert checked.where("size(failed) > 0").take(3) == []
+
+
+def test_split_measures_are_not_copied_to_every_household(spark, sf001):
+    run = LoyaltyRun(spark, sf001)
+    cube = compat_cube(stage(run.monthly_cells(compat=True), "cells"), run.as_of)
+    assert "explode(household_ids" not in cube._jdf.queryExecution().executedPlan().toString()
