@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENTRY_ROWS = 1024
-QUERY_ROWS = 256
+QUERY_ROWS = 1024
 _BLOCK = "size int, ids binary, vectors binary, extra binary"
 
 
@@ -114,8 +114,10 @@ def search(entries: DataFrame, queries: DataFrame, k: int, best_of: Search, scor
 
 
 def query_rows(vectors: DataFrame, chosen: Column) -> DataFrame:
-    """The chosen vectors as rows to pack."""
-    return vectors.where(chosen).select(F.array("vec_id").alias("ids"), "vector")
+    """The chosen vectors as rows to pack, in as many tasks as they fill blocks:
+    every block of entries is copied for each block of queries it meets."""
+    asking = vectors.where(chosen).select(F.array("vec_id").alias("ids"), "vector")
+    return asking.repartition(1 + asking.count() * 10 // (9 * QUERY_ROWS))
 
 
 def top_entries(scores: np.ndarray, k: int) -> np.ndarray:

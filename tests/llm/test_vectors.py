@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panier.llm.nearest import nearest_neighbours
 from panier.llm.top_scores import top_scores
+from panier.llm.vector_blocks import QUERY_ROWS, pack, query_rows
 
 
 def _rows(vectors, first=0):
@@ -82,3 +83,11 @@ def test_small_tables_fill_the_ranks(spark, size):
 def test_queries_are_not_broadcast(vectors, search):
     found = search(vectors[0], F.col("vec_id") % 10 == 0)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_query_blocks_are_filled_and_the_index_is_not_read_from_files(vectors):
+    spread = vectors[0].where("vec_id < 300").select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).repartition(40)
+    blocks = pack(query_rows(spread, F.lit(True)), QUERY_ROWS, lambda block: (np.arange(len(block)), b""))
+    assert blocks.count() == 1
+    found = top_scores(vectors[0], F.col("vec_id") % 10 == 0)
+    assert not [path for path in found.inputFiles() if "index" in path]
