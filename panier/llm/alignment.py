@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -55,21 +55,31 @@ class PieceEncoder:
         ]
         keeps_spaces = self.model.normalize(" ａ  b ") == f"{SPACE * 2}ａ{SPACE * 2}b{SPACE}"
         self.by_chunk = keeps_spaces and SPACE in pieces and not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.ids_of = Memo(self._chunk_ids, MAX_WORDS).__getitem__
+        self.known = Memo(self._chunk_ids, MAX_WORDS)
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Encodes the new ones of several chunks in one call."""
+        new = [c for c in chunks if c not in self.known and c != " "]
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known.clear()
+        for chunk, ids in zip(new, self.model.encode([c[1:] for c in new], num_threads=1) if new else [], strict=True):
+            self.known[chunk] = self._exact(ids, chunk)
 
     def _chunk_ids(self, chunk: str) -> bytes | None:
         # The model adds the first space itself.
         return self._exact(self.model.encode(chunk[1:]) if chunk != " " else [self.model.piece_to_id(SPACE)], chunk)
 
     def _exact(self, ids: list[int], text: str) -> bytes | None:
-        return np.array(ids, "<i4").tobytes() if b"".join(map(self.token_bytes.__getitem__, ids)) == text.encode() else None
+        return struct.pack(f"<{len(ids)}i", *ids) if b"".join(map(self.token_bytes.__getitem__, ids)) == text.encode() else None
 
     def ids(self, text: str) -> bytes | None:
         """The text's ids as little-endian 32-bit integers, or None if their
         bytes are not those of the text after a space."""
         if not text or not self.by_chunk or SPACE in text:
             return self._exact(self.model.encode(text), " " + text)
-        ids = list(map(self.ids_of, _CHUNKS.findall(" " + text)))
+        chunks = _CHUNKS.findall(" " + text)
+        self._learn(set(chunks))
+        ids = list(map(self.known.__getitem__, chunks))
         return None if None in ids else b"".join(ids)
 
 
@@ -114,21 +124,21 @@ def aligner(tokenizer: str, pieces: bytes) -> Aligner:
     return Aligner(tokenizer, pieces)
 
 
-def _side(ids: list[np.ndarray], lengths: np.ndarray) -> pd.DataFrame:
-    """The tokens of several texts in a row, with their places in all bytes."""
-    every = np.concatenate(ids)
-    ends = np.cumsum(lengths[every])
-    doc = np.repeat(np.arange(len(ids)), list(map(len, ids)))
-    return pd.DataFrame({"doc": doc, "start": ends - lengths[every], "end": ends, "token": np.arange(len(every))})
+def _ends(ids: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+    """Where the tokens of several texts in a row end in all bytes."""
+    return np.cumsum(lengths[np.concatenate(ids)])
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of tokens of one document whose byte ranges overlap: of two
-    such tokens, one starts within the other."""
-    in_b = pd.merge_asof(a, b, on="start", by="doc", suffixes=("_a", "_b"))
-    in_a = pd.merge_asof(b, a.assign(begin=a["start"]), on="start", by="doc", suffixes=("_b", "_a"))
+def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens whose byte ranges overlap: of two such tokens, one
+    starts within the other. a, b: where each side's tokens end. Both sides
+    cover the same texts, so tokens of different texts never overlap."""
+    starts_a, starts_b = (np.concatenate([[0], x[:-1]])[: len(x)] for x in (a, b))
+    in_b = np.searchsorted(starts_b, starts_a, "right") - 1
+    in_a = np.searchsorted(starts_a, starts_b, "right") - 1
     # Tokens that start together have been found from the first side.
-    return pd.concat([in_b, in_a[in_a["begin"] < in_a["start"]]])[["doc", "token_a", "token_b", "end_a", "end_b"]]
+    inside = np.flatnonzero(starts_a[in_a] < starts_b)
+    return np.concatenate([np.arange(len(a)), in_a[inside]]), np.concatenate([in_b, inside])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], both: Aligner) -> Iterator[pa.RecordBatch]:
@@ -136,14 +146,15 @@ def _aligned(batches: Iterator[pa.RecordBatch], both: Aligner) -> Iterator[pa.Re
     for batch in batches:
         for rows in slices(batch, size=SLICE_BYTES):
             a_ids, b_ids = zip(*map(both.encode, rows.column("text").to_pylist()), strict=True)
-            a, b = _side(a_ids, both.a_length), _side(b_ids, both.b_length)
-            pairs = overlaps(a, b)
-            linked = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("end_a")
-            last_a, last_b, doc = (linked[c].to_numpy(np.int64) for c in ("token_a", "token_b", "doc"))
-            ends = np.searchsorted(doc, np.arange(1, len(a_ids)))
+            a, b = _ends(a_ids, both.a_length), _ends(b_ids, both.b_length)
+            token_a, token_b = overlaps(a, b)
+            doc = np.repeat(np.arange(len(a_ids)), list(map(len, a_ids)))
+            linked = np.flatnonzero(a[token_a] == b[token_b])
+            last_a, last_b = np.sort(token_a[linked]), np.sort(token_b[linked])
+            ends = np.searchsorted(doc[last_a], np.arange(1, len(a_ids)))
             sizes = (np.split(np.diff(x, prepend=-1), ends) for x in (last_a, last_b))
             lists = [pa.array([x.astype("<u4").tobytes() for x in side], pa.binary()) for side in (a_ids, b_ids, *sizes)]
-            shared = pa.array(np.bincount(pairs["doc"], minlength=len(a_ids)), pa.int64())
+            shared = pa.array(np.bincount(doc[token_a], minlength=len(a_ids)), pa.int64())
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists, shared], names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "n_overlaps"])
 
 

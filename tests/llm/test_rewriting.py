@@ -96,6 +96,21 @@ def test_alignment_matches_common_ends(spark, sf01, pieces):
     assert sorted(map(tuple, got.collect())) == _aligned(docs, pieces)
 
 
+def test_new_chunks_are_encoded_in_one_call(pieces):
+    encoder, calls = alignment.PieceEncoder(pieces), []
+    model = encoder.model
+
+    class Counting:
+        def encode(self, *args, **options):
+            calls.append(args)
+            return model.encode(*args, **options)
+
+    encoder.model = Counting()
+    text = "some words  and some more"
+    assert np.frombuffer(encoder.ids(text), "<i4").tolist() == model.encode(text)
+    assert len(calls) == 1
+
+
 def test_overlaps_match_all_pairs(spark, pieces):
     rows = alignment.align(spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string"), tokenizer_json(), pieces).collect()
     both = alignment.Aligner(tokenizer_json(), pieces)
