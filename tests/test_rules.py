@@ -69,6 +69,20 @@ def test_units_sign_by_scope(spark):
     assert out["till_trx_id"] == "12"
 
 
+def test_ticket_sums_are_whole_numbers_until_they_are_complete(spark):
+    schema = (
+        "ticket_id string, day date, loyaltyCardKey string, channel string, store string, region string, "
+        "store_gln string, pointOfSaleCode string, saleTransactionOperationalKey string, amount decimal(18,4), "
+        "quantity decimal(18,4), reward_now decimal(18,4), reward_deferred decimal(18,4), is_own boolean, is_food boolean"
+    )
+    amounts = ["90000000000000.0001", "0.0002", "-0.0004"]
+    lines = [("T", date(2024, 1, 1), None, "C", "S", "R", "G", "1", "ABC12", Decimal(a), Decimal("1"), None, None, True, True) for a in amounts]
+    out = ticket_measures(spark.createDataFrame(lines, schema))
+    assert out.first()["revenue"] == Decimal("89999999999999.9999")
+    # Sums of decimals carry a flag of this name beside each of them.
+    assert "isEmpty" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_segment_labels_and_forward_fill(spark):
     ctx = lambda s02, s35: [("SCORE_02", s02), ("SCORE_35", s35), ("NB_PERS", "x")]
     rows = [
