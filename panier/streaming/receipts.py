@@ -28,7 +28,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..operators import tickets as ticket_ops
 from ..operators.receipts import ARRIVAL, KEY, LINES, latest_receipts
 from ..sources.schemas import TICKET_FACTS, TOTAL
-from ..sources.sinks import ensure_table, read_table, replace_partitions
+from ..sources.sinks import ensure_table, read_table, replace_partitions, stage
 from .sources import read_stream
 
 VERSION_LOG = StructType(
@@ -104,35 +104,36 @@ class VersionLog:
         )
         return base.unionByName(deltas.where(F.col("batch") > snapshot).select("ticket_id", "ingested_at", "day"))
 
-    def changes(self, batch: DataFrame) -> tuple[DataFrame, list]:
-        """The batch's latest version of every key that changes, and the
-        sale days the change touches (old and new)."""
-        latest = latest_receipts(batch)
-        keys = latest.select(F.col(KEY).alias("ticket_id"), F.col(ARRIVAL).alias("_new_at"), F.col("creationDate").alias("_new_day"))
+    def changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, list]:
+        """What the batch changes: its receipts of every key that changes, in
+        all versions it holds; the latest of these versions, as the log records
+        them; and the sale days that the change touches (old and new).
+
+        Versions are compared by key, arrival and day alone. The keys that keep
+        a later version from an earlier batch are few, so whole receipts are
+        neither shuffled nor held in memory to leave those out.
+        """
+        latest = latest_receipts(batch.select(KEY, ARRIVAL, "creationDate"))
+        keys = latest.select(F.col(KEY).alias("ticket_id"), F.col(ARRIVAL).alias("ingested_at"), F.col("creationDate").alias("day"))
         prior = (
             self.versions(batch.sparkSession)
             .join(keys.select("ticket_id"), "ticket_id", "left_semi")
             .groupBy("ticket_id")
             .agg(F.max("ingested_at").alias("_old_at"), F.max_by("day", "ingested_at").alias("_old_day"))
         )
-        compared = keys.join(prior, "ticket_id", "left")
-        changed = compared.where(F.col("_old_at").isNull() | (F.col("_new_at") >= F.col("_old_at")))
-        days = changed.select(F.col("_new_day").alias("d")).union(
-            changed.where(F.col("_old_day").isNotNull()).select(F.col("_old_day").alias("d"))
-        ).distinct()
+        compared = stage(keys.join(prior, "ticket_id", "left"), "batch-versions")
+        changes = F.coalesce(F.col("_old_at").isNull() | (F.col("ingested_at") >= F.col("_old_at")), F.lit(False))
+        changed = compared.where(changes)
+        days = changed.select("day").union(changed.where(F.col("_old_day").isNotNull()).select("_old_day")).distinct()
         affected = sorted(r[0] for r in days.collect())
-        rows = latest.join(changed.select(F.col("ticket_id").alias(KEY)), KEY, "left_semi")
-        return rows, affected
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        entries = rows.select(
-            F.col(KEY).alias("ticket_id"),
-            F.col(ARRIVAL).alias("ingested_at"),
-            F.col("creationDate").alias("day"),
-        )
-        entries.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
+        outdated = stage(compared.where(~changes).select(F.col("ticket_id").alias(KEY)), "outdated-receipts")
+        rows = batch.where(F.col(KEY).isNotNull()).join(outdated, KEY, "left_anti")
+        return rows, changed.where("ticket_id IS NOT NULL").select("ticket_id", "ingested_at", "day"), affected
+
+    def record(self, versions: DataFrame, batch_id: int) -> None:
+        versions.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(rows.sparkSession, batch_id)
+            self.compact(versions.sparkSession, batch_id)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Writes the latest version of every key recorded up to `batch_id`."""
@@ -172,16 +173,13 @@ class TicketFactsUpdater:
         self.dims = (stores, barcodes, activities, card_households)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows, days = self.log.changes(batch)
+        rows, versions, days = self.log.changes(batch)
         if not days:
             return
-        rows = rows.persist()
         stores, barcodes, activities, card_hh = self.dims
         facts = ticket_ops.ticket_facts(rows, stores, barcodes, activities, card_hh)
-        changed_keys = rows.select(F.col(KEY).alias("ticket_id"))
-        _rewrite_days(self.target, TICKET_FACTS, changed_keys, facts, days, ["channel", "region", "store"])
-        self.log.record(rows, batch_id)
-        rows.unpersist()
+        _rewrite_days(self.target, TICKET_FACTS, versions.select("ticket_id"), facts, days, ["channel", "region", "store"])
+        self.log.record(versions, batch_id)
 
 
 def receipt_summary(latest: DataFrame, rules_line_type: str = "N") -> DataFrame:
@@ -222,18 +220,16 @@ class StoreDayRevenueUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows, days = self.log.changes(batch)
+        rows, versions, days = self.log.changes(batch)
         if not days:
             return
-        rows = rows.persist()
-        changed_keys = rows.select(F.col(KEY).alias("ticket_id"))
-        _rewrite_days(self.summary_path, RECEIPT_SUMMARY, changed_keys, receipt_summary(rows), days)
+        summary = receipt_summary(latest_receipts(rows))
+        _rewrite_days(self.summary_path, RECEIPT_SUMMARY, versions.select("ticket_id"), summary, days)
         scope = F.col("day").isin(days)
         totals = store_day_revenue(read_table(spark, self.summary_path, RECEIPT_SUMMARY).where(scope))
         ensure_table(spark, self.target, STORE_DAY_REVENUE, ["day"])
         replace_partitions(totals, self.target, STORE_DAY_REVENUE, "day", scope)
-        self.log.record(rows, batch_id)
-        rows.unpersist()
+        self.log.record(versions, batch_id)
 
 
 def start_ticket_facts_stream(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from panier.streaming.app import start_app_months_stream
 from panier.streaming.receipts import (
     STORE_DAY_REVENUE,
     TicketFactsUpdater,
+    VersionLog,
     receipt_summary,
     start_store_day_revenue_stream,
     start_ticket_facts_stream,
@@ -84,6 +86,19 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     assert sorted(once) == _rows(run.ticket_facts().select([f.name for f in TICKET_FACTS.fields]))
 
 
+def test_outdated_receipts_are_left_out_without_copying_whole_ones(spark, scratch):
+    # Receipts made up for the test: A comes again in an older version.
+    rows = [("A", date(2024, 1, 1), datetime(2024, 1, 2)), ("B", date(2024, 1, 3), datetime(2024, 1, 4)), ("B", date(2024, 1, 5), datetime(2024, 1, 6))]
+    batch = spark.createDataFrame(rows, "saleTransactionKey string, creationDate date, ingestedAt timestamp")
+    log = VersionLog(os.path.join(scratch, "versions"))
+    log.record(spark.createDataFrame([("A", datetime(2024, 2, 1), date(2024, 1, 9))], "ticket_id string, ingested_at timestamp, day date"), 1)
+    receipts, versions, days = log.changes(batch)
+    assert [r[0] for r in receipts.select("saleTransactionKey").collect()] == ["B", "B"]
+    assert [tuple(r) for r in versions.collect()] == [("B", datetime(2024, 1, 6), date(2024, 1, 5))]
+    assert days == [date(2024, 1, 5)]
+    assert "Exchange hashpartitioning" not in receipts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_store_day_revenue_stream_survives_restart(spark, sf001, scratch):
     run = LoyaltyRun(spark, sf001)
     chunks = _split_by_arrival(f"{sf001}/sale_receipts.parquet", "ingestedAt", 3)
