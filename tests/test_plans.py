@@ -49,3 +49,15 @@ def test_reading_loaded_facts_prunes_day_partitions(spark, sf001, scratch):
     plan = _plan(facts)
     assert "PartitionFilters: [isnotnull(day" in plan and "2024-04-01" in plan
     assert facts.count() == LoyaltyRun(spark, sf001).ticket_facts(date(2024, 4, 1), date(2024, 4, 30)).count()
+
+
+def test_lines_become_tickets_without_a_shuffle(spark, sf001):
+    """Also where the files of stores and products are too large for Spark to broadcast them by itself."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        run = LoyaltyRun(spark, sf001)
+        plan = _plan(run.core_sale_lines().groupBy("ticket_id").count())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
