@@ -27,6 +27,8 @@ DICTIONARY_BYTES = 110_000
 PIECE_BYTES = 2048
 DICTIONARY_TEXT_BYTES = 600
 THRESHOLD = 0.3
+# Texts that a task holds as Python strings at once.
+ROWS = 500
 
 
 class CompressionModel:
@@ -131,9 +133,11 @@ def score_quality(docs: DataFrame, model: CompressionModel, threshold: float = T
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.scores(batch.column("text").to_pylist())
-            added = [pa.array(scores, pa.float64()), pa.array((scores >= threshold).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "score", "predicted"])
+            for lo in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(lo, ROWS)
+                scores = model.scores(rows.column("text").to_pylist())
+                added = [pa.array(scores, pa.float64()), pa.array((scores >= threshold).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *added], names=[*rows.schema.names, "score", "predicted"])
 
     schema = kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
     return kept.mapInArrow(predict, schema)
