@@ -30,7 +30,7 @@ SPACE = "▁"
 _CHUNKS = re.compile(" +[^ ]*")
 SLICE_BYTES = 1 << 18
 # Words that each side remembers, about 250 bytes each.
-MAX_WORDS = 1 << 17
+MAX_WORDS = 1 << 18
 
 
 def piece_model(path: str) -> bytes:
